@@ -31,7 +31,7 @@ def _kind(value: Column) -> Column:
 
 
 def _field(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}")
+    return F.variant_get(v, f"$.{name}", "variant")
 
 
 def _nullish(kind: Column) -> Column:
@@ -56,10 +56,10 @@ def _message_ok(m: Column) -> Column:
     is_object = F.startswith(_kind(m), F.lit("OBJECT"))
     return (
         is_object
-        & _string_ok(F.variant_get(m, "$.type"))
-        & _string_ok(F.variant_get(m, "$.nickname"))
-        & _integer_ok(F.variant_get(m, "$.timestamp"))
-        & _string_ok(F.variant_get(m, "$.body"))
+        & _string_ok(F.variant_get(m, "$.type", "variant"))
+        & _string_ok(F.variant_get(m, "$.nickname", "variant"))
+        & _integer_ok(F.variant_get(m, "$.timestamp", "variant"))
+        & _string_ok(F.variant_get(m, "$.body", "variant"))
     )
 
 

@@ -173,3 +173,85 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.chat_batch_summary(enriched_export(spark, data_dir))
+
+
+# ---- landed replies ----------------------------------------------------------------
+
+SCAN_FROM = dt.date(2024, 12, 1)
+SCAN_TO = dt.date(2025, 1, 31)
+
+
+def _parsed_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parley.sources import replies as rp
+    from parley.sources.files import read_replies
+
+    return rp.parse_replies(read_replies(spark, data_dir))
+
+
+def envelope_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parley.sources import replies as rp
+
+    return rp.envelope_unwrap(_parsed_replies(spark, data_dir))
+
+
+def fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parley.sources import replies as rp
+
+    return rp.fetch_errors(_parsed_replies(spark, data_dir))
+
+
+def typed_chat_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parley.sources import replies as rp
+
+    checked = rp.check_records(rp.records(_parsed_replies(spark, data_dir)))
+    return rp.typed_records(checked, "response_id", "chat_index")
+
+
+def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parley.sources import replies as rp
+
+    checked = rp.check_records(rp.records(_parsed_replies(spark, data_dir)))
+    return rp.rejected_records(checked).drop("reason")
+
+
+def unknown_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parley.sources import replies as rp
+
+    return rp.unknown_record_keys(rp.records(_parsed_replies(spark, data_dir)))
+
+
+def newest_successful_reply(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parley.sources import replies as rp
+
+    return rp.newest_successful_reply(_parsed_replies(spark, data_dir))
+
+
+def chat_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parley.schemas import RAW_COLUMNS
+    from parley.sources import replies as rp
+    from parley.sources.files import read_replies
+
+    batch = rp.scan_chats(read_replies(spark, data_dir), SCAN_FROM, SCAN_TO)
+    return batch.chats.select(*RAW_COLUMNS)
+
+
+def quarantine_stray_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parley.sources import replies as rp
+    from parley.sources.files import read_replies
+
+    batch = rp.scan_chats(read_replies(spark, data_dir), SCAN_FROM, SCAN_TO)
+    return rp.stray_chats(rp.enrich_batch(batch.chats, EXPORT_AS_OF))
+
+
+def empty_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chats of successful replies with no chats, plus failed replies: always empty."""
+    from pyspark.sql import functions as F
+
+    from parley.schemas import STORED_COLUMNS
+    from parley.sources import replies as rp
+
+    parsed = _parsed_replies(spark, data_dir)
+    hollow = parsed.where(~F.col("successful") | (rp.chat_array_size(parsed) == 0))
+    checked = rp.check_records(rp.records(hollow))
+    chats = rp.typed_records(checked)
+    return enrich.enrich_chats(chats, EXPORT_AS_OF).select(*STORED_COLUMNS)

@@ -45,10 +45,19 @@ def derive_chat_date(start: Column) -> Column:
     return F.to_date(start)
 
 
-def enrich_chats(raw: DataFrame, as_of: dt.datetime | str, strict: bool = False) -> DataFrame:
-    """Add the five derived columns to raw chats, keeping every row."""
+def enrich_chats(
+    raw: DataFrame,
+    as_of: dt.datetime | str,
+    strict: bool = False,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Add the five derived columns to raw chats, keeping every row.
+
+    ``keep`` names extra input columns (such as request keys) carried in front
+    of the 22 stored columns.
+    """
     start = start_timestamp(F.col("startDate"), strict=strict)
-    out = ingestion_stamps(raw.select(*RAW_COLUMNS), as_of)
+    out = ingestion_stamps(raw.select(*keep, *RAW_COLUMNS), as_of)
     out = out.withColumns(
         {
             "message_count": message_count(F.col("messages")),
@@ -56,4 +65,4 @@ def enrich_chats(raw: DataFrame, as_of: dt.datetime | str, strict: bool = False)
         }
     )
     out = out.withColumn("chat_date", derive_chat_date(F.col("chat_start_timestamp")))
-    return out.select(*STORED_COLUMNS)
+    return out.select(*keep, *STORED_COLUMNS)

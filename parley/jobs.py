@@ -255,3 +255,187 @@ def empty_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = rp.check_records(rp.records(hollow))
     chats = rp.typed_records(checked)
     return enrich.enrich_chats(chats, EXPORT_AS_OF).select(*STORED_COLUMNS)
+
+
+# ---- the chat table ---------------------------------------------------------------
+
+TABLE_DATABASE = "parley"
+LOAD_AS_OF = "2025-02-01T12:00:00+00:00"
+MANUAL_AS_OF = "2025-03-01T12:00:00+00:00"
+
+
+def new_table(spark: SparkSession, purpose: str, schema=None, partitioned: bool = True):
+    """A fresh external chat table in the scratch space, unique to this run."""
+    import uuid
+
+    from parley.plans.scratch import new_scratch_path
+    from parley.plans.table import ChatTable
+    from parley.schemas import PARTITION_COLUMN, STORED_CHAT
+
+    name = f"{TABLE_DATABASE}.{purpose}_{uuid.uuid4().hex[:12]}"
+    return ChatTable(
+        spark,
+        name,
+        location=new_scratch_path(spark, f"table-{purpose}"),
+        schema=schema or STORED_CHAT,
+        partition_column=PARTITION_COLUMN if partitioned else None,
+    )
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    from parley.schemas import STORED_COLUMNS
+
+    return df.select(*STORED_COLUMNS)
+
+
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write enriched chats to a new partitioned table and read them back by location only."""
+    from parley.plans.table import read_location
+
+    table = new_table(spark, "scan")
+    table.create()
+    table.append(enriched_export(spark, data_dir))
+    return read_location(spark.newSession(), table.location)
+
+
+def create_chat_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create, append, create again (a no-op), read back."""
+    table = new_table(spark, "create")
+    table.create()
+    table.append(enriched_export(spark, data_dir))
+    table.create()
+    return _stored(table.read())
+
+
+def save_create_or_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the first half-year (creating the table), append the rest, then overwrite with the first half."""
+    from pyspark.sql import functions as F
+
+    chats = enriched_export(spark, data_dir)
+    in_first_half = F.col("chat_date").between(F.lit("2024-01-01").cast("date"), F.lit("2024-06-30").cast("date"))
+    first_half = chats.where(in_first_half)
+    rest = chats.where(~in_first_half | F.col("chat_date").isNull())
+    table = new_table(spark, "save")
+    table.save(first_half, "append")
+    table.save(rest, "append")
+    table.save(first_half, "overwrite")
+    return _stored(table.read())
+
+
+def append_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the same enriched batch twice; repeats stay."""
+    table = new_table(spark, "append")
+    table.create()
+    batch = enriched_export(spark, data_dir)
+    table.append(batch)
+    table.append(batch)
+    return _stored(table.read())
+
+
+def overwrite_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A message table overwritten, schema included, by the batch summary."""
+    from parley.operators.messages import normalize_messages
+    from parley.operators.reports import chat_batch_summary
+
+    chats = enriched_export(spark, data_dir)
+    table = new_table(spark, "overwrite", partitioned=False)
+    table.overwrite_with_schema(normalize_messages(chats, EXPORT_AS_OF))
+    table.overwrite_with_schema(chat_batch_summary(chats))
+    return table.read()
+
+
+def delete_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove 2024-06-14 and read what is left from the table's folder."""
+    from parley.plans.table import read_location
+
+    table = new_table(spark, "delete_day")
+    table.create()
+    table.append(enriched_export(spark, data_dir))
+    table.delete_day(dt.date(2024, 6, 14))
+    return read_location(spark.newSession(), table.location)
+
+
+def delete_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove March 2024 and read what is left from the table's folder."""
+    from parley.plans.table import read_location
+
+    table = new_table(spark, "delete_range")
+    table.create()
+    table.append(enriched_export(spark, data_dir))
+    table.delete_range(dt.date(2024, 3, 1), dt.date(2024, 3, 31))
+    return read_location(spark.newSession(), table.location)
+
+
+def backfill_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated export chats stored in a new table; undated ones kept apart."""
+    from parley.plans.loads import backfill_export
+
+    table = new_table(spark, "backfill")
+    stored, _rejects = backfill_export(table, read_chat_export(spark, data_dir), EXPORT_AS_OF)
+    return _stored(stored)
+
+
+# ---- loads from landed replies ----------------------------------------------------------
+
+def _load(spark: SparkSession, data_dir: str, mode: str, as_of: str, table=None, **kw):
+    from parley.plans.loads import load_replies
+    from parley.sources.files import read_replies
+
+    table = table or new_table(spark, f"load_{mode}")
+    result = load_replies(table, read_replies(spark, data_dir), mode, as_of, **kw)
+    return table, result
+
+
+def load_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    table, _ = _load(spark, data_dir, "full", LOAD_AS_OF)
+    return _stored(table.read())
+
+
+def load_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily incremental runs at noon UTC from 2024-12-02 to 2025-02-01, the last one twice."""
+    table = new_table(spark, "load_incremental")
+    day = dt.date(2024, 12, 2)
+    runs = []
+    while day <= dt.date(2025, 2, 1):
+        runs.append(day)
+        day += dt.timedelta(days=1)
+    runs.append(runs[-1])
+    for run_day in runs:
+        as_of = dt.datetime(run_day.year, run_day.month, run_day.day, 12, tzinfo=dt.timezone.utc)
+        _load(spark, data_dir, "incremental", as_of, table=table)
+    return _stored(table.read())
+
+
+def load_manual_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same manual pull run twice: chats appended twice, message table holding one batch."""
+    messages_table = new_table(spark, "manual_messages", partitioned=False)
+    table = new_table(spark, "load_manual")
+    kw = dict(date_from=SCAN_FROM, date_to=SCAN_TO, message_table=messages_table)
+    _load(spark, data_dir, "manual", MANUAL_AS_OF, table=table, **kw)
+    _load(spark, data_dir, "manual", MANUAL_AS_OF, table=table, **kw)
+    return _stored(table.read())
+
+
+def replay_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged load applied in start order to one table."""
+    from parley.plans.loads import replay_runs
+    from parley.sources.files import read_load_runs, read_replies
+
+    table = new_table(spark, "replay")
+    table.create()
+    replay_runs(table, read_load_runs(spark, data_dir), read_replies(spark, data_dir))
+    return _stored(table.read())
+
+
+def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parley.plans.loads import quality_summary as summary
+
+    table, _ = _load(spark, data_dir, "full", LOAD_AS_OF)
+    return summary(table, LOAD_AS_OF)
+
+
+def load_window_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parley.plans.loads import window_days
+    from parley.sources.files import read_load_runs
+
+    return window_days(read_load_runs(spark, data_dir))

@@ -439,3 +439,70 @@ def load_window_days(spark: SparkSession, data_dir: str) -> DataFrame:
     from parley.sources.files import read_load_runs
 
     return window_days(read_load_runs(spark, data_dir))
+
+
+# ---- streams ------------------------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    from parley.plans.scratch import new_scratch_path
+
+    base = new_scratch_path(spark, f"stream-{purpose}")
+    return f"{base}/output", f"{base}/checkpoint"
+
+
+def stream_availability_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message labels over the export read as a stream; run twice to show the restart."""
+    from parley.sources.files import CHAT_EXPORT, table_glob
+    from parley.streaming import chats as sc
+
+    output, checkpoint = _stream_paths(spark, "labels")
+    for _ in range(2):
+        sc.label_messages(sc.read_chat_stream(spark, table_glob(data_dir, CHAT_EXPORT)), output, checkpoint)
+    return spark.read.parquet(output)
+
+
+def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parley.sources.files import CHAT_EXPORT, table_glob
+    from parley.streaming import chats as sc
+
+    output, checkpoint = _stream_paths(spark, "daily-counts")
+    for _ in range(2):
+        sc.count_daily(sc.read_chat_stream(spark, table_glob(data_dir, CHAT_EXPORT)), EXPORT_AS_OF, output, checkpoint)
+    return spark.read.parquet(output)
+
+
+def stream_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parley.sources.files import REPLY_LOG, table_glob
+    from parley.streaming import replies as sr
+
+    output, checkpoint = _stream_paths(spark, "fetch-errors")
+    for _ in range(2):
+        sr.stream_errors(sr.read_reply_stream(spark, table_glob(data_dir, REPLY_LOG)), output, checkpoint)
+    return spark.read.parquet(output)
+
+
+def _ingest_stream(spark: SparkSession, data_dir: str, with_messages: bool):
+    from parley.plans.scratch import new_scratch_path
+    from parley.schemas import MESSAGE_ROW
+    from parley.sources.files import REPLY_LOG, table_glob
+    from parley.streaming import replies as sr
+
+    table = new_table(spark, "stream_ingest")
+    messages = new_table(spark, "stream_messages", schema=MESSAGE_ROW) if with_messages else None
+    base = new_scratch_path(spark, "stream-ingest")
+    for _ in range(2):
+        stream = sr.read_reply_stream(spark, table_glob(data_dir, REPLY_LOG))
+        sr.ingest_replies(stream, table, f"{base}/state", f"{base}/checkpoint", messages)
+    return table, messages
+
+
+def stream_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    table, _ = _ingest_stream(spark, data_dir, with_messages=False)
+    return _stored(table.read())
+
+
+def stream_message_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parley.schemas import MESSAGE_ROW
+
+    _, messages = _ingest_stream(spark, data_dir, with_messages=True)
+    return messages.read().select(*MESSAGE_ROW.names)

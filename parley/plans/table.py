@@ -256,6 +256,30 @@ class ChatTable:
             remove_own_path(self.spark, stage)
         self.spark.catalog.refreshTable(self.name)
 
+    def rebuild_days_from(self, source: DataFrame, days: list[dt.date]) -> None:
+        """Make the given days hold exactly ``source``'s rows for them.
+
+        ``source`` must not read this table. Days it leaves empty are cleared.
+        """
+        if not days:
+            return
+        self.create()
+        wanted = [date_literal(d) for d in days]
+        rows = self._aligned(source.where(F.col(self.partition_column).isin(wanted)))
+        stage = new_scratch_path(self.spark, "day-rebuild")
+        try:
+            self._balanced(rows).write.partitionBy(self.partition_column).parquet(stage)
+            staged = self.spark.read.schema(self.spark.table(self.name).schema).parquet(stage)
+            filled = {r[0] for r in staged.select(self.partition_column).distinct().collect()}
+            with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+                staged.select(*self.columns()).write.insertInto(self.name, overwrite=True)
+            emptied = [d for d in days if d not in filled]
+            if emptied:
+                self._clear_day_files(emptied)
+        finally:
+            remove_own_path(self.spark, stage)
+        self.spark.catalog.refreshTable(self.name)
+
     # ---- compaction ----------------------------------------------------------------
 
     def files_per_day(self) -> DataFrame:

@@ -19,6 +19,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(data_dir: str, name: str) -> str:
+    """A glob matching exactly one landed table file.
+
+    File streams watch a folder or a glob; a one-alternative group makes the
+    glob match just this table while its folder stays the base path.
+    """
+    return f"{data_dir.rstrip('/')}/{{{name}}}.parquet"
+
+
 def read_chat_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor's raw chat export: one row per exported chat, in the nested shape."""
     return spark.read.schema(RAW_CHAT).parquet(table_path(data_dir, CHAT_EXPORT))

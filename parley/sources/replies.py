@@ -200,13 +200,18 @@ def request_window(
 
 
 def winners(parsed: DataFrame) -> DataFrame:
-    """(app_id, request_day, response_id) of the newest successful reply per request."""
+    """(app_id, request_day, response_id, fetched_at) of the newest successful reply per request."""
     best = (
         parsed.where(F.col("successful"))
         .groupBy("app_id", F.col("date_from").alias("request_day"))
         .agg(F.max(F.struct("fetched_at", "response_id")).alias("newest"))
     )
-    return best.select("app_id", "request_day", F.col("newest.response_id").alias("response_id"))
+    return best.select(
+        "app_id",
+        "request_day",
+        F.col("newest.response_id").alias("response_id"),
+        F.col("newest.fetched_at").alias("fetched_at"),
+    )
 
 
 @dataclass
@@ -228,7 +233,11 @@ class ReplyBatch:
 def chosen_replies(replies: DataFrame) -> ReplyBatch:
     """Type the chats of each request's newest successful reply."""
     parsed = parse_replies(replies)
-    chosen_ids = winners(parsed)
+    return replies_of(parsed, winners(parsed))
+
+
+def replies_of(parsed: DataFrame, chosen_ids: DataFrame) -> ReplyBatch:
+    """Type the chats of the parsed replies whose ids ``chosen_ids`` lists."""
     chosen = parsed.join(chosen_ids.select("response_id"), "response_id", "left_semi")
     checked = check_records(records(chosen))
     chats = typed_records(checked, "response_id", "app_id", "request_day", "chat_index")

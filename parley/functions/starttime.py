@@ -20,8 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted shape: date, one- or two-digit hour, minutes, seconds, AM/PM marker.
-START_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2} [AaPp][Mm]$"
+# Accepted shape: date, one- or two-digit hour, minutes, seconds, AM/PM marker;
+# \z anchors at the very end, so a trailing newline does not match.
+START_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2} [AaPp][Mm]\z"
 
 
 def _hours(text: Column) -> tuple[Column, Column, Column]:

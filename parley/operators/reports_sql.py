@@ -108,7 +108,7 @@ AGENT_DAILY_ACTIVITY = ENRICHED_EXPORT + """
 SELECT agentId, chat_date,
        CAST(count(*) AS BIGINT) AS chat_count,
        CAST(sum(message_count) AS BIGINT) AS total_messages,
-       CAST(sum(coalesce(len(list_filter(messages, m -> m.type = 'agent')), 0)) AS BIGINT) AS agent_messages
+       CAST(sum(coalesce(len(list_filter(messages, lambda m: m.type = 'agent')), 0)) AS BIGINT) AS agent_messages
 FROM enriched
 WHERE chat_date IS NOT NULL
 GROUP BY agentId, chat_date

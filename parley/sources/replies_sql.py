@@ -5,15 +5,17 @@ the tests compare both.
 """
 
 PARSED_REPLIES = """
-WITH parsed AS (
-  SELECT *,
-         body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT' AS is_object
+WITH valid AS (
+  SELECT *, CASE WHEN json_valid(body) THEN body END AS j
   FROM chat_responses
+), parsed AS (
+  SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS is_object
+  FROM valid
 ), flagged AS (
   SELECT *,
          coalesce(http_status = 200 AND is_object
-                  AND json_type(body, '$.apiStatus') = 'VARCHAR'
-                  AND json_extract_string(body, '$.apiStatus') = 'Success', false) AS successful
+                  AND json_type(j, '$.apiStatus') = 'VARCHAR'
+                  AND json_extract_string(j, '$.apiStatus') = 'Success', false) AS successful
   FROM parsed
 )
 """
@@ -28,7 +30,7 @@ SELECT response_id, app_id, date_from AS request_day,
             WHEN http_status <> 200 THEN 'HTTP status ' || CAST(http_status AS VARCHAR)
             WHEN body IS NULL THEN 'empty body'
             WHEN NOT is_object THEN 'body is not a JSON object'
-            ELSE coalesce(json_extract_string(body, '$.apiStatusMessage'), 'Unknown error') END AS message
+            ELSE coalesce(json_extract_string(j, '$.apiStatusMessage'), 'Unknown error') END AS message
 FROM flagged
 WHERE NOT successful
 """
@@ -36,7 +38,7 @@ WHERE NOT successful
 NEWEST_SUCCESSFUL_REPLY = PARSED_REPLIES + """
 , ranked AS (
   SELECT app_id, date_from AS request_day, response_id, fetched_at,
-         CAST(CASE WHEN json_type(body, '$.chats') = 'ARRAY' THEN json_array_length(body, '$.chats') ELSE 0 END
+         CAST(CASE WHEN json_type(j, '$.chats') = 'ARRAY' THEN json_array_length(j, '$.chats') ELSE 0 END
               AS BIGINT) AS chat_count,
          row_number() OVER (PARTITION BY app_id, date_from ORDER BY fetched_at DESC, response_id DESC) AS rn
   FROM flagged WHERE successful

@@ -186,8 +186,8 @@ class ChatTable:
     def _clear_day_files(self, days: Iterable[dt.date]) -> None:
         """Remove day folders through an empty static-partition overwrite.
 
-        Spark deletes the partition's files (also under an explicit location)
-        and drops the partition from the catalog, as no rows come back.
+        Spark deletes the partition's files, also under an explicit location,
+        and writes nothing back.
         """
         view = self._empty_data_view()
         with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
@@ -198,27 +198,30 @@ class ChatTable:
                 )
         self.spark.catalog.dropTempView(view)
 
-    def delete_day(self, day: dt.date) -> None:
-        """Remove one day's chats, files included."""
-        self._clear_day_files([day])
-        self.spark.catalog.refreshTable(self.name)
-
-    def delete_range(self, first: dt.date, last: dt.date) -> list[dt.date]:
-        """Remove every day from ``first`` to ``last`` inclusive; undated chats stay.
+    def delete_days(self, days: list[dt.date]) -> None:
+        """Remove whole days, files included.
 
-        The catalog drops all the days in one statement. A managed table loses
-        their files with it; for a table with its own location the day folders
-        are then cleared too.
+        For a table with its own location the day folders are cleared first,
+        as dropping a partition there keeps its files. The catalog then drops
+        all the days in one statement, which for a managed table also removes
+        the files.
         """
-        days = [d for d in self.stored_days() if first <= d <= last]
         if not days:
-            return []
+            return
+        if self.is_external():
+            self._clear_day_files(days)
         specs = ", ".join(f"PARTITION (`{self.partition_column}` = DATE'{d.isoformat()}')" for d in days)
-        external = self.is_external()
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
-        if external:
-            self._clear_day_files(days)
         self.spark.catalog.refreshTable(self.name)
+
+    def delete_day(self, day: dt.date) -> None:
+        """Remove one day's chats, files included."""
+        self.delete_days([day])
+
+    def delete_range(self, first: dt.date, last: dt.date) -> list[dt.date]:
+        """Remove every stored day from ``first`` to ``last`` inclusive; undated chats stay."""
+        days = [d for d in self.stored_days() if first <= d <= last]
+        self.delete_days(days)
         return days
 
     # ---- replacing (app, day) slices ----------------------------------------------
@@ -249,9 +252,7 @@ class ChatTable:
             filled = {r[0] for r in staged.select(self.partition_column).distinct().collect()}
             with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
                 staged.select(*cols).write.insertInto(self.name, overwrite=True)
-            emptied = [d for d in days if d not in filled]
-            if emptied:
-                self._clear_day_files(emptied)
+            self.delete_days([d for d in days if d not in filled])
         finally:
             remove_own_path(self.spark, stage)
         self.spark.catalog.refreshTable(self.name)
@@ -273,9 +274,7 @@ class ChatTable:
             filled = {r[0] for r in staged.select(self.partition_column).distinct().collect()}
             with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
                 staged.select(*self.columns()).write.insertInto(self.name, overwrite=True)
-            emptied = [d for d in days if d not in filled]
-            if emptied:
-                self._clear_day_files(emptied)
+            self.delete_days([d for d in days if d not in filled])
         finally:
             remove_own_path(self.spark, stage)
         self.spark.catalog.refreshTable(self.name)

@@ -99,8 +99,12 @@ def first_misfit(v: Column) -> Column:
 
 
 def typed_record(v: Column) -> Column:
-    """The record cast to the 17-field chat struct; only valid after the checks."""
-    return F.variant_get(v, "$", RAW_CHAT.simpleString())
+    """The record cast to the 17-field chat struct.
+
+    Meant for records that passed the checks; the cast never fails a task,
+    since a record that does not fit becomes NULL.
+    """
+    return F.try_variant_get(v, "$", RAW_CHAT.simpleString())
 
 
 def object_keys(v: Column) -> Column:

@@ -24,7 +24,7 @@ import datetime as dt
 from collections.abc import Iterable
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -245,13 +245,24 @@ class ChatTable:
         )
         cols = self.columns()
         content = kept.select(*cols).unionByName(self._aligned(rows))
+        self._swap_in_days(content, days)
+
+    def _swap_in_days(self, content: DataFrame, days: list[dt.date]) -> None:
+        """Stage the new content of ``days`` once, overwrite those days with it, clear the emptied ones.
+
+        The staged copy cuts the lineage to the table being overwritten; the
+        days that received rows are observed while staging, at no extra pass.
+        """
         stage = new_scratch_path(self.spark, "day-rebuild")
+        seen = Observation(f"staged_days_{abs(hash(stage))}")
         try:
-            self._balanced(content).write.partitionBy(self.partition_column).parquet(stage)
-            staged = self.spark.read.schema(self.spark.table(self.name).schema).parquet(stage)
-            filled = {r[0] for r in staged.select(self.partition_column).distinct().collect()}
-            with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-                staged.select(*cols).write.insertInto(self.name, overwrite=True)
+            staging = self._balanced(content).observe(seen, F.collect_set(self.partition_column).alias("days"))
+            staging.write.partitionBy(self.partition_column).parquet(stage)
+            filled = set(seen.get["days"] or [])
+            if filled:
+                staged = self.spark.read.schema(self.spark.table(self.name).schema).parquet(stage)
+                with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+                    staged.select(*self.columns()).write.insertInto(self.name, overwrite=True)
             self.delete_days([d for d in days if d not in filled])
         finally:
             remove_own_path(self.spark, stage)
@@ -266,18 +277,7 @@ class ChatTable:
             return
         self.create()
         wanted = [date_literal(d) for d in days]
-        rows = self._aligned(source.where(F.col(self.partition_column).isin(wanted)))
-        stage = new_scratch_path(self.spark, "day-rebuild")
-        try:
-            self._balanced(rows).write.partitionBy(self.partition_column).parquet(stage)
-            staged = self.spark.read.schema(self.spark.table(self.name).schema).parquet(stage)
-            filled = {r[0] for r in staged.select(self.partition_column).distinct().collect()}
-            with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-                staged.select(*self.columns()).write.insertInto(self.name, overwrite=True)
-            self.delete_days([d for d in days if d not in filled])
-        finally:
-            remove_own_path(self.spark, stage)
-        self.spark.catalog.refreshTable(self.name)
+        self._swap_in_days(self._aligned(source.where(F.col(self.partition_column).isin(wanted))), days)
 
     # ---- compaction ----------------------------------------------------------------
 

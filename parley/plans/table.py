@@ -281,22 +281,37 @@ class ChatTable:
 
     # ---- compaction ----------------------------------------------------------------
 
-    def files_per_day(self) -> DataFrame:
-        """Files and bytes of every day partition, from the scan's file metadata."""
-        meta = self.read().select(self.partition_column, "_metadata.file_path", "_metadata.file_size")
+    def files_per_day(self, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+        """Files and bytes of each day partition (optionally of a day range), from file metadata.
+
+        Only partition values and file metadata are read, never column data,
+        and each task reduces its rows to one per file before the shuffle.
+        """
+        rows = self.read()
+        if first is not None:
+            rows = rows.where(F.col(self.partition_column) >= date_literal(first))
+        if last is not None:
+            rows = rows.where(F.col(self.partition_column) <= date_literal(last))
+        meta = rows.select(self.partition_column, "_metadata.file_path", "_metadata.file_size")
         files = meta.distinct()
         return files.groupBy(self.partition_column).agg(
             F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes")
         )
 
-    def compact(self, target_file_bytes: int = 128 * 1024 * 1024) -> list[dt.date]:
+    def compact(
+        self,
+        target_file_bytes: int = 128 * 1024 * 1024,
+        first: dt.date | None = None,
+        last: dt.date | None = None,
+    ) -> list[dt.date]:
         """Rewrite days holding more files than one per ``target_file_bytes``.
 
         Rows are unchanged; a crowded day is staged once and swapped in through
         a dynamic partition overwrite with about one file per target size.
+        ``first`` and ``last`` limit the days looked at (say, last week's).
         Returns the rewritten days.
         """
-        stats = self.files_per_day().withColumn(
+        stats = self.files_per_day(first, last).withColumn(
             "wanted", F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_file_bytes)))
         )
         crowded_rows = stats.where(F.col("files") > F.col("wanted")).select(self.partition_column, "wanted").collect()
@@ -307,9 +322,9 @@ class ChatTable:
         cols = self.columns()
         rows = self.read().where(F.col(self.partition_column).isin([date_literal(d) for d in days]))
         # Spread each day over as many write tasks as it needs files.
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in cols if c != "messages"]), F.lit(max(crowded.values())))
         wanted = F.create_map(*[x for d in days for x in (date_literal(d), F.lit(crowded[d]))])
-        bucket = F.pmod(salt, wanted[F.col(self.partition_column)])
+        row_hash = F.xxhash64(*[F.col(c) for c in cols if c != "messages"])
+        bucket = F.pmod(row_hash, wanted[F.col(self.partition_column)])
         planned = rows.withColumn("_bucket", bucket).repartition(
             sum(crowded.values()), self.partition_column, "_bucket"
         ).drop("_bucket")

@@ -10,8 +10,8 @@ import pytest
 from parley import jobs
 from parley.plans.loads import load_replies
 from parley.plans.scratch import new_scratch_path
-from parley.schemas import MESSAGE_ROW, RAW_COLUMNS, STORED_COLUMNS
-from parley.sources.files import read_chat_export, read_replies
+from parley.schemas import MESSAGE_ROW, RAW_COLUMNS
+from parley.sources.files import read_replies
 from parley.streaming import chats as sc
 from parley.streaming import replies as sr
 from tests.conftest import sorted_rows, spark_rows

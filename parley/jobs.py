@@ -506,3 +506,23 @@ def stream_message_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     _, messages = _ingest_stream(spark, data_dir, with_messages=True)
     return messages.read().select(*MESSAGE_ROW.names)
+
+
+# ---- insights ---------------------------------------------------------------------------
+
+def first_reply_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parley.operators import insights
+
+    return insights.first_reply_seconds(enriched_export(spark, data_dir))
+
+
+def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parley.operators import insights
+
+    return insights.hourly_demand(enriched_export(spark, data_dir))
+
+
+def returning_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parley.operators import insights
+
+    return insights.returning_visitors(enriched_export(spark, data_dir))

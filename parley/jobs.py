@@ -526,3 +526,9 @@ def returning_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     from parley.operators import insights
 
     return insights.returning_visitors(enriched_export(spark, data_dir))
+
+
+def reply_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parley.sources import replies as rp
+
+    return rp.landing_lag(_parsed_replies(spark, data_dir))

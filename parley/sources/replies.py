@@ -297,3 +297,44 @@ def stray_chats(chats_enriched: DataFrame) -> DataFrame:
 def empty_stored_batch(spark) -> DataFrame:
     """An empty batch in the 22 stored columns."""
     return spark.createDataFrame([], STORED_CHAT)
+
+
+def landing_lag(parsed: DataFrame) -> DataFrame:
+    """Per (app, requested day): when the first successful reply landed, relative to the day's end.
+
+    The day ends at local midnight in the request's zone (New York when none
+    is given). ``lag_hours`` is NULL while no successful reply has landed;
+    ``failed_before`` counts the failed replies that landed before it.
+    """
+    zone = F.coalesce(F.col("time_zone"), F.lit("America/New_York"))
+    # Both instants as UTC wall clock, so the difference ignores the session zone.
+    day_end = F.convert_timezone(zone, F.lit("UTC"), F.date_add(F.col("date_from"), 1).cast("timestamp_ntz"))
+    landed = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("fetched_at").cast("timestamp_ntz"))
+    narrow = parsed.select(
+        "app_id",
+        F.col("date_from").alias("request_day"),
+        "successful",
+        day_end.alias("day_end_utc"),
+        landed.alias("landed_utc"),
+    )
+    firsts = narrow.groupBy("app_id", "request_day").agg(
+        F.first("day_end_utc").alias("day_end_utc"),
+        F.min(F.when(F.col("successful"), F.col("landed_utc"))).alias("first_success_utc"),
+    )
+    attempts = narrow.select("app_id", "request_day", "successful", "landed_utc").join(
+        firsts, ["app_id", "request_day"]
+    )
+    early_failure = ~F.col("successful") & (
+        F.col("first_success_utc").isNull() | (F.col("landed_utc") < F.col("first_success_utc"))
+    )
+    per_day = attempts.groupBy("app_id", "request_day", "day_end_utc", "first_success_utc").agg(
+        F.count_if(early_failure).alias("failed_before")
+    )
+    lag = F.timestamp_diff("SECOND", F.col("day_end_utc"), F.col("first_success_utc")) / F.lit(3600.0)
+    return per_day.select(
+        "app_id",
+        "request_day",
+        F.col("first_success_utc").alias("first_success_at_utc"),
+        lag.alias("lag_hours"),
+        "failed_before",
+    )

@@ -108,3 +108,27 @@ def test_scan_filters_push_to_the_parquet_scan(spark, mid_dir):
     assert "PushedFilters" in plan and "app_id" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert all(r["appId"] == app for r in batch.chats.collect())
+
+
+def test_landing_lag(spark, data_dir):
+    import datetime as dt
+    from zoneinfo import ZoneInfo
+
+    replies = model.load_replies(data_dir)
+    groups = collections.defaultdict(list)
+    for r in replies:
+        groups[(r["app_id"], r["date_from"])].append(r)
+    got = {(r["app_id"], r["request_day"]): r for r in jobs.reply_landing_lag(spark, data_dir).collect()}
+    assert got.keys() == groups.keys()
+    for (app, day), rows in groups.items():
+        zone = ZoneInfo(rows[0]["time_zone"] or "America/New_York")
+        end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), zone)
+        ok = [r["fetched_at"] for r in rows if model.successful(r)]
+        first = min(ok) if ok else None
+        row = got[(app, day)]
+        if first is None:
+            assert row["lag_hours"] is None
+        else:
+            assert abs(row["lag_hours"] - (first - end).total_seconds() // 1 / 3600) < 1e-6
+        early = [r for r in rows if not model.successful(r) and (first is None or r["fetched_at"] < first)]
+        assert row["failed_before"] == len(early)

@@ -26,8 +26,13 @@ from parley.schemas import RAW_COLUMNS, STORED_COLUMNS
 
 
 def message_count(messages: Column) -> Column:
-    """Number of messages; NULL for a NULL array, 0 for an empty one."""
-    return F.array_size(messages).cast("int")
+    """Number of messages; NULL for a NULL array, 0 for an empty one.
+
+    Counted over the ``type`` field alone: the array of types has one entry per
+    message (NULL ones included), and referring to one small field lets the
+    Parquet scan read that leaf instead of every message body.
+    """
+    return F.array_size(messages["type"]).cast("int")
 
 
 def ingestion_stamps(df: DataFrame, as_of: dt.datetime | str) -> DataFrame:

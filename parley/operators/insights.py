@@ -24,21 +24,25 @@ from parley.functions import clock
 _PLAUSIBLE_MS = 100_000_000_000
 
 
-def _first_ms(messages, kind: str, after=None):
+def _first_ms(kinds_and_stamps, kind: str, after=None):
     """Earliest plausible timestamp of messages of ``kind`` (optionally not before ``after``)."""
 
     def keep(m):
         ok = (m["type"] == F.lit(kind)) & (m["timestamp"] >= F.lit(_PLAUSIBLE_MS))
         return ok if after is None else ok & (m["timestamp"] >= after)
 
-    stamps = F.transform(F.filter(messages, keep), lambda m: m["timestamp"])
+    stamps = F.transform(F.filter(kinds_and_stamps, keep), lambda m: m["timestamp"])
     return F.array_min(stamps)
 
 
 def with_first_reply(chats: DataFrame) -> DataFrame:
     """Add ``first_reply_seconds``: first agent message after the first visitor message, in seconds."""
-    first_visitor = _first_ms(F.col("messages"), "visitor")
-    first_agent = _first_ms(F.col("messages"), "agent", after=first_visitor)
+    # Pair up only the two fields needed, so the scan skips message bodies.
+    pairs = F.arrays_zip(
+        F.col("messages")["type"].alias("type"), F.col("messages")["timestamp"].alias("timestamp")
+    )
+    first_visitor = _first_ms(pairs, "visitor")
+    first_agent = _first_ms(pairs, "agent", after=first_visitor)
     waited = (first_agent - first_visitor) / F.lit(1000.0)
     return chats.withColumn("first_reply_seconds", F.when(first_visitor.isNotNull(), waited))
 

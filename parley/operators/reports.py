@@ -85,8 +85,9 @@ def daily_report_by_app(chats: DataFrame) -> DataFrame:
 
 def agent_daily_activity(chats: DataFrame) -> DataFrame:
     """Chats, messages and agent-sent messages per agent and day; NULL agent = unanswered."""
+    # Only the type field is read, so the scan skips message bodies.
     agent_sent = F.coalesce(
-        F.size(F.filter("messages", lambda m: m["type"] == F.lit("agent"))), F.lit(0)
+        F.array_size(F.filter(F.col("messages")["type"], lambda t: t == F.lit("agent"))), F.lit(0)
     )
     dated = chats.where(F.col("chat_date").isNotNull())
     return dated.groupBy("agentId", "chat_date").agg(

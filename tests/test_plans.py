@@ -57,3 +57,10 @@ def test_duplicate_ids_shuffle_only_ids_first(spark, mid_dir):
     plan = formatted(jobs.duplicate_chat_ids(spark, mid_dir))
     inputs = exchange_inputs(plan)
     assert any(line.startswith("[2]") or line.startswith("[1]") for line in inputs)
+
+
+@pytest.mark.parametrize("name", ["daily_activity_report", "agent_daily_activity", "row_counts", "first_reply_seconds"])
+def test_export_reports_skip_message_bodies(spark, mid_dir, name):
+    plan = formatted(getattr(jobs, name)(spark, mid_dir))
+    read_schema = plan.split("ReadSchema: ", 1)[1].split("\n", 1)[0]
+    assert "messages" in read_schema and "body" not in read_schema and "nickname" not in read_schema

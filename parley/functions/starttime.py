@@ -25,9 +25,7 @@ from pyspark.sql import functions as F
 START_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2} [AaPp][Mm]\z"
 
 
-def _hours(text: Column) -> tuple[Column, Column, Column]:
-    # Split only text of the accepted shape, so every part below is digits.
-    parts = F.when(text.rlike(START_TEXT_PATTERN), F.split(text, "[- :]"))
+def _hours(parts: Column) -> tuple[Column, Column]:
     hour_text = F.get(parts, 3)
     hour = hour_text.try_cast("int")
     pm = F.upper(F.get(parts, 6)) == F.lit("PM")
@@ -40,7 +38,7 @@ def _hours(text: Column) -> tuple[Column, Column, Column]:
         hour.between(1, 12),
         F.when(pm, (hour % 12) + 12).otherwise(hour % 12),
     )
-    return parts, strict, F.coalesce(strict, twelve_hour)
+    return strict, F.coalesce(strict, twelve_hour)
 
 
 def _assemble(parts: Column, hour: Column) -> Column:
@@ -58,6 +56,18 @@ def _assemble(parts: Column, hour: Column) -> Column:
 
 
 def start_timestamp(text: Column, strict: bool = False) -> Column:
-    """Parse start text into TIMESTAMP_NTZ; NULL when it does not fit."""
-    parts, strict_hour, default_hour = _hours(text)
-    return _assemble(parts, strict_hour if strict else default_hour)
+    """Parse start text into TIMESTAMP_NTZ; NULL when it does not fit.
+
+    The text is matched and split once per row: the parts are bound to a
+    lambda variable (a one-element ``transform``) that the hour, minute and
+    date arithmetic then reads, instead of repeating the regex in every place
+    a part is used.
+    """
+    # Split only text of the accepted shape, so every part below is digits.
+    shaped = F.when(text.rlike(START_TEXT_PATTERN), F.split(text, "[- :]"))
+
+    def from_parts(parts: Column) -> Column:
+        strict_hour, default_hour = _hours(parts)
+        return _assemble(parts, strict_hour if strict else default_hour)
+
+    return F.element_at(F.transform(F.array(shaped), from_parts), 1)

@@ -28,21 +28,30 @@ from parley.functions.runclock import date_literal
 from parley.operators.enrich import enrich_chats
 from parley.schemas import RAW_COLUMNS, STORED_CHAT
 
-ENVELOPE = "struct<apiStatus:string,apiStatusMessage:string,chats:array<variant>>"
+ENVELOPE = "struct<apiStatus:string,apiStatusMessage:string,chats:array<variant>,_unparsed:string>"
 UNKNOWN_ERROR = "Unknown error"
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
-    """Add the envelope's fields, the success flag and the failure kind and message."""
-    env = F.from_json(F.col("body"), ENVELOPE)
-    is_object = F.coalesce(F.json_object_keys(F.col("body")).isNotNull(), F.lit(False))
+    """Add the envelope's fields, the success flag and the failure kind and message.
+
+    The body is parsed once per reply: every envelope field is read from the
+    same ``from_json`` value outside any condition, so Spark computes it once.
+    Text that is not a JSON object lands in ``_unparsed``; only then is the
+    body checked again, since an object whose ``chats`` is not an array lands
+    there too.
+    """
+    env = F.from_json(F.col("body"), ENVELOPE, {"columnNameOfCorruptRecord": "_unparsed"})
+    is_object = env.isNotNull() & (
+        env["_unparsed"].isNull() | F.json_object_keys(F.col("body")).isNotNull()
+    )
     status = F.col("http_status")
     out = replies.withColumns(
         {
-            "is_object": is_object,
-            "api_status": F.when(is_object, env["apiStatus"]),
-            "api_message": F.when(is_object, env["apiStatusMessage"]),
-            "chats": F.when(is_object, env["chats"]),
+            "is_object": F.coalesce(is_object, F.lit(False)),
+            "api_status": env["apiStatus"],
+            "api_message": env["apiStatusMessage"],
+            "chats": env["chats"],
         }
     )
     successful = (status == 200) & F.col("is_object") & (F.col("api_status") == F.lit("Success"))

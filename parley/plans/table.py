@@ -21,6 +21,7 @@ size however skewed the days are.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 from contextlib import contextmanager
 
@@ -40,16 +41,24 @@ def _ddl(schema: T.StructType) -> str:
 
 
 @contextmanager
-def _session_conf(spark: SparkSession, key: str, value: str):
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def _overwrite_mode(df: DataFrame, mode: str):
+    """Set the partition overwrite mode for writing ``df``.
+
+    ``insertInto`` reads the mode from the session that runs the write, which
+    is the DataFrame's own session (a micro-batch of a stream runs in a clone
+    of its parent session), so the setting goes there and is restored after.
+    """
+    key = "spark.sql.sources.partitionOverwriteMode"
+    conf = df.sparkSession.conf
+    old = conf.get(key, None)
+    conf.set(key, mode)
     try:
         yield
     finally:
         if old is None:
-            spark.conf.unset(key)
+            conf.unset(key)
         else:
-            spark.conf.set(key, old)
+            conf.set(key, old)
 
 
 def read_location(spark: SparkSession, location: str, schema: T.StructType = STORED_CHAT) -> DataFrame:
@@ -161,8 +170,9 @@ class ChatTable:
         if self.create() or mode == "append":
             self.append(df)
             return
-        with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
-            self._balanced(self._aligned(df)).write.insertInto(self.name, overwrite=True)
+        rows = self._balanced(self._aligned(df))
+        with _overwrite_mode(rows, "static"):
+            rows.write.insertInto(self.name, overwrite=True)
 
     def overwrite_with_schema(self, df: DataFrame) -> None:
         """Replace rows and schema: the table becomes exactly ``df``."""
@@ -190,7 +200,7 @@ class ChatTable:
         and writes nothing back.
         """
         view = self._empty_data_view()
-        with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+        with _overwrite_mode(self.spark.table(self.name), "static"):
             for day in days:
                 self.spark.sql(
                     f"INSERT OVERWRITE TABLE {self.name} "
@@ -233,37 +243,54 @@ class ChatTable:
         its slice; ``slices`` has columns ``app_id`` and ``request_day``;
         ``days`` lists the slices' days. Other apps' rows on those days are
         kept, other days are untouched. Each day is rebuilt in a staged copy
-        and swapped in whole, so running it again gives the same table.
+        and swapped in whole, so running it again gives the same table. Days
+        the table does not hold yet need no rebuild: their rows are written
+        straight in.
         """
         if not days:
             return
-        existing = self.read().where(F.col(self.partition_column).isin([date_literal(d) for d in days]))
+        stored = set(self.stored_days())
+        held = [d for d in days if d in stored]
+        if not held:
+            self._write_days(self._aligned(rows), days, stored)
+            return
+        existing = self.read().where(F.col(self.partition_column).isin([date_literal(d) for d in held]))
         kept = existing.join(
             slices,
             (existing["appId"] == slices["app_id"]) & (existing[self.partition_column] == slices["request_day"]),
             "left_anti",
         )
-        cols = self.columns()
-        content = kept.select(*cols).unionByName(self._aligned(rows))
-        self._swap_in_days(content, days)
+        content = kept.select(*self.columns()).unionByName(self._aligned(rows))
+        self._swap_in_days(content, days, stored)
+
+    def _write_days(self, content: DataFrame, days: list[dt.date], stored: set) -> None:
+        """Overwrite ``days`` with ``content``, which does not read this table."""
+        seen = Observation(f"written_days_{uuid.uuid4().hex}")
+        observed = self._balanced(content).observe(seen, F.collect_set(self.partition_column).alias("days"))
+        with _overwrite_mode(observed, "dynamic"):
+            observed.write.insertInto(self.name, overwrite=True)
+        filled = set(seen.get["days"] or [])
+        self.delete_days([d for d in days if d not in filled and d in stored])
+        self.spark.catalog.refreshTable(self.name)
 
-    def _swap_in_days(self, content: DataFrame, days: list[dt.date]) -> None:
+    def _swap_in_days(self, content: DataFrame, days: list[dt.date], stored: set | None = None) -> None:
         """Stage the new content of ``days`` once, overwrite those days with it, clear the emptied ones.
 
         The staged copy cuts the lineage to the table being overwritten; the
         days that received rows are observed while staging, at no extra pass.
         """
+        stored = set(self.stored_days()) if stored is None else stored
         stage = new_scratch_path(self.spark, "day-rebuild")
-        seen = Observation(f"staged_days_{abs(hash(stage))}")
+        seen = Observation(f"staged_days_{uuid.uuid4().hex}")
         try:
             staging = self._balanced(content).observe(seen, F.collect_set(self.partition_column).alias("days"))
             staging.write.partitionBy(self.partition_column).parquet(stage)
             filled = set(seen.get["days"] or [])
             if filled:
                 staged = self.spark.read.schema(self.spark.table(self.name).schema).parquet(stage)
-                with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+                with _overwrite_mode(staged, "dynamic"):
                     staged.select(*self.columns()).write.insertInto(self.name, overwrite=True)
-            self.delete_days([d for d in days if d not in filled])
+            self.delete_days([d for d in days if d not in filled and d in stored])
         finally:
             remove_own_path(self.spark, stage)
         self.spark.catalog.refreshTable(self.name)
@@ -332,7 +359,7 @@ class ChatTable:
         try:
             planned.write.partitionBy(self.partition_column).parquet(stage)
             staged = self.spark.read.schema(self.spark.table(self.name).schema).parquet(stage)
-            with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            with _overwrite_mode(staged, "dynamic"):
                 staged.select(*cols).write.insertInto(self.name, overwrite=True)
         finally:
             remove_own_path(self.spark, stage)

@@ -204,3 +204,16 @@ def test_overwrite_with_schema_drops_old_columns(spark):
     out = jobs.overwrite_with_schema(spark, _odd())
     assert out.columns == ["chat_date", "visitorName", "agentName", "duration", "message_count"]
     assert out.count() == jobs.enriched_export(spark, _odd()).count()
+
+
+def test_rows_from_another_session_replace_only_their_days(spark):
+    # A stream's micro-batch runs in a clone of the session; its writes must
+    # still replace only their own days.
+    table = seeded(spark)
+    other = spark.newSession()
+    rows = other.createDataFrame(table.read().where("id = 'seed-2'").collect(), table.read().schema)
+    slices = other.createDataFrame([("app-1", D2)], "app_id string, request_day date")
+    new_day = dt.date(2024, 1, 5)
+    moved = rows.withColumn("chat_date", F.lit(new_day)).withColumn("id", F.lit("moved"))
+    table.replace_app_days(moved, slices.withColumn("request_day", F.lit(new_day)), [new_day])
+    assert ids_by_day(table) == {D1: ["seed-1"], D2: ["seed-2"], D3: ["seed-3"], new_day: ["moved"]}

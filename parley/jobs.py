@@ -8,12 +8,29 @@ DataFrame; nothing is collected. Jobs over the chat export use the run instant
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from parley.operators import enrich, messages, reports
+from parley.functions.starttime import start_timestamp
+from parley.operators import enrich, insights, messages, reports
 from parley.operators import filters as flt
-from parley.sources.files import read_chat_export
+from parley.plans import loads
+from parley.plans.scratch import new_scratch_path
+from parley.plans.table import ChatTable, read_location
+from parley.schemas import MESSAGE_ROW, PARTITION_COLUMN, RAW_COLUMNS, STORED_CHAT, STORED_COLUMNS
+from parley.sources import replies as rp
+from parley.sources.files import (
+    CHAT_EXPORT,
+    REPLY_LOG,
+    read_chat_export,
+    read_load_runs,
+    read_replies,
+    table_glob,
+)
+from parley.streaming import chats as sc
+from parley.streaming import replies as sr
 
 EXPORT_AS_OF = "2024-12-01T12:00:00+00:00"
 
@@ -37,16 +54,12 @@ def ingestion_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     raw = read_chat_export(spark, data_dir)
     return raw.select("id", enrich.message_count(F.col("messages")).alias("message_count"))
 
 
 def parse_start_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
 
-    from parley.functions.starttime import start_timestamp
 
     raw = read_chat_export(spark, data_dir)
     return raw.select(
@@ -69,8 +82,6 @@ def filter_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def busiest_app(chats: DataFrame) -> DataFrame:
     """One-row frame holding the app with the most chats (ties: smallest id)."""
-    from pyspark.sql import functions as F
-
     counts = chats.where(F.col("appId").isNotNull()).groupBy("appId").count()
     return counts.orderBy(F.col("count").desc(), F.col("appId").asc()).limit(1).select("appId")
 
@@ -182,73 +193,48 @@ SCAN_TO = dt.date(2025, 1, 31)
 
 
 def _parsed_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parley.sources import replies as rp
-    from parley.sources.files import read_replies
-
     return rp.parse_replies(read_replies(spark, data_dir))
 
 
 def envelope_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parley.sources import replies as rp
-
     return rp.envelope_unwrap(_parsed_replies(spark, data_dir))
 
 
 def fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parley.sources import replies as rp
-
     return rp.fetch_errors(_parsed_replies(spark, data_dir))
 
 
 def typed_chat_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parley.sources import replies as rp
-
     checked = rp.check_records(rp.records(_parsed_replies(spark, data_dir)))
     return rp.typed_records(checked, "response_id", "chat_index")
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parley.sources import replies as rp
-
     checked = rp.check_records(rp.records(_parsed_replies(spark, data_dir)))
     return rp.rejected_records(checked).drop("reason")
 
 
 def unknown_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parley.sources import replies as rp
-
     return rp.unknown_record_keys(rp.records(_parsed_replies(spark, data_dir)))
 
 
 def newest_successful_reply(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parley.sources import replies as rp
-
     return rp.newest_successful_reply(_parsed_replies(spark, data_dir))
 
 
 def chat_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parley.schemas import RAW_COLUMNS
-    from parley.sources import replies as rp
-    from parley.sources.files import read_replies
-
     batch = rp.scan_chats(read_replies(spark, data_dir), SCAN_FROM, SCAN_TO)
     return batch.chats.select(*RAW_COLUMNS)
 
 
 def quarantine_stray_chats(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parley.sources import replies as rp
-    from parley.sources.files import read_replies
-
     batch = rp.scan_chats(read_replies(spark, data_dir), SCAN_FROM, SCAN_TO)
     return rp.stray_chats(rp.enrich_batch(batch.chats, EXPORT_AS_OF))
 
 
 def empty_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chats of successful replies with no chats, plus failed replies: always empty."""
-    from pyspark.sql import functions as F
 
-    from parley.schemas import STORED_COLUMNS
-    from parley.sources import replies as rp
 
     parsed = _parsed_replies(spark, data_dir)
     hollow = parsed.where(~F.col("successful") | (rp.chat_array_size(parsed) == 0))
@@ -266,11 +252,7 @@ MANUAL_AS_OF = "2025-03-01T12:00:00+00:00"
 
 def new_table(spark: SparkSession, purpose: str, schema=None, partitioned: bool = True):
     """A fresh external chat table in the scratch space, unique to this run."""
-    import uuid
 
-    from parley.plans.scratch import new_scratch_path
-    from parley.plans.table import ChatTable
-    from parley.schemas import PARTITION_COLUMN, STORED_CHAT
 
     name = f"{TABLE_DATABASE}.{purpose}_{uuid.uuid4().hex[:12]}"
     return ChatTable(
@@ -283,15 +265,11 @@ def new_table(spark: SparkSession, purpose: str, schema=None, partitioned: bool
 
 
 def _stored(df: DataFrame) -> DataFrame:
-    from parley.schemas import STORED_COLUMNS
-
     return df.select(*STORED_COLUMNS)
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write enriched chats to a new partitioned table and read them back by location only."""
-    from parley.plans.table import read_location
-
     table = new_table(spark, "scan")
     table.create()
     table.append(enriched_export(spark, data_dir))
@@ -309,8 +287,6 @@ def create_chat_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_create_or_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the first half-year (creating the table), append the rest, then overwrite with the first half."""
-    from pyspark.sql import functions as F
-
     chats = enriched_export(spark, data_dir)
     in_first_half = F.col("chat_date").between(F.lit("2024-01-01").cast("date"), F.lit("2024-06-30").cast("date"))
     first_half = chats.where(in_first_half)
@@ -334,20 +310,15 @@ def append_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overwrite_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """A message table overwritten, schema included, by the batch summary."""
-    from parley.operators.messages import normalize_messages
-    from parley.operators.reports import chat_batch_summary
-
     chats = enriched_export(spark, data_dir)
     table = new_table(spark, "overwrite", partitioned=False)
-    table.overwrite_with_schema(normalize_messages(chats, EXPORT_AS_OF))
-    table.overwrite_with_schema(chat_batch_summary(chats))
+    table.overwrite_with_schema(messages.normalize_messages(chats, EXPORT_AS_OF))
+    table.overwrite_with_schema(reports.chat_batch_summary(chats))
     return table.read()
 
 
 def delete_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove 2024-06-14 and read what is left from the table's folder."""
-    from parley.plans.table import read_location
-
     table = new_table(spark, "delete_day")
     table.create()
     table.append(enriched_export(spark, data_dir))
@@ -357,8 +328,6 @@ def delete_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delete_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove March 2024 and read what is left from the table's folder."""
-    from parley.plans.table import read_location
-
     table = new_table(spark, "delete_range")
     table.create()
     table.append(enriched_export(spark, data_dir))
@@ -368,21 +337,16 @@ def delete_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated export chats stored in a new table; undated ones kept apart."""
-    from parley.plans.loads import backfill_export
-
     table = new_table(spark, "backfill")
-    stored, _rejects = backfill_export(table, read_chat_export(spark, data_dir), EXPORT_AS_OF)
+    stored, _rejects = loads.backfill_export(table, read_chat_export(spark, data_dir), EXPORT_AS_OF)
     return _stored(stored)
 
 
 # ---- loads from landed replies ----------------------------------------------------------
 
 def _load(spark: SparkSession, data_dir: str, mode: str, as_of: str, table=None, **kw):
-    from parley.plans.loads import load_replies
-    from parley.sources.files import read_replies
-
     table = table or new_table(spark, f"load_{mode}")
-    result = load_replies(table, read_replies(spark, data_dir), mode, as_of, **kw)
+    result = loads.load_replies(table, read_replies(spark, data_dir), mode, as_of, **kw)
     return table, result
 
 
@@ -418,43 +382,30 @@ def load_manual_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged load applied in start order to one table."""
-    from parley.plans.loads import replay_runs
-    from parley.sources.files import read_load_runs, read_replies
-
     table = new_table(spark, "replay")
     table.create()
-    replay_runs(table, read_load_runs(spark, data_dir), read_replies(spark, data_dir))
+    loads.replay_runs(table, read_load_runs(spark, data_dir), read_replies(spark, data_dir))
     return _stored(table.read())
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parley.plans.loads import quality_summary as summary
-
     table, _ = _load(spark, data_dir, "full", LOAD_AS_OF)
-    return summary(table, LOAD_AS_OF)
+    return loads.quality_summary(table, LOAD_AS_OF)
 
 
 def load_window_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parley.plans.loads import window_days
-    from parley.sources.files import read_load_runs
-
-    return window_days(read_load_runs(spark, data_dir))
+    return loads.window_days(read_load_runs(spark, data_dir))
 
 
 # ---- streams ------------------------------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, purpose: str) -> tuple[str, str]:
-    from parley.plans.scratch import new_scratch_path
-
     base = new_scratch_path(spark, f"stream-{purpose}")
     return f"{base}/output", f"{base}/checkpoint"
 
 
 def stream_availability_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message labels over the export read as a stream; run twice to show the restart."""
-    from parley.sources.files import CHAT_EXPORT, table_glob
-    from parley.streaming import chats as sc
-
     output, checkpoint = _stream_paths(spark, "labels")
     for _ in range(2):
         sc.label_messages(sc.read_chat_stream(spark, table_glob(data_dir, CHAT_EXPORT)), output, checkpoint)
@@ -462,9 +413,6 @@ def stream_availability_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parley.sources.files import CHAT_EXPORT, table_glob
-    from parley.streaming import chats as sc
-
     output, checkpoint = _stream_paths(spark, "daily-counts")
     for _ in range(2):
         sc.count_daily(sc.read_chat_stream(spark, table_glob(data_dir, CHAT_EXPORT)), EXPORT_AS_OF, output, checkpoint)
@@ -472,9 +420,6 @@ def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parley.sources.files import REPLY_LOG, table_glob
-    from parley.streaming import replies as sr
-
     output, checkpoint = _stream_paths(spark, "fetch-errors")
     for _ in range(2):
         sr.stream_errors(sr.read_reply_stream(spark, table_glob(data_dir, REPLY_LOG)), output, checkpoint)
@@ -482,11 +427,6 @@ def stream_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest_stream(spark: SparkSession, data_dir: str, with_messages: bool):
-    from parley.plans.scratch import new_scratch_path
-    from parley.schemas import MESSAGE_ROW
-    from parley.sources.files import REPLY_LOG, table_glob
-    from parley.streaming import replies as sr
-
     table = new_table(spark, "stream_ingest")
     messages = new_table(spark, "stream_messages", schema=MESSAGE_ROW) if with_messages else None
     base = new_scratch_path(spark, "stream-ingest")
@@ -502,8 +442,6 @@ def stream_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_message_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parley.schemas import MESSAGE_ROW
-
     _, messages = _ingest_stream(spark, data_dir, with_messages=True)
     return messages.read().select(*MESSAGE_ROW.names)
 
@@ -511,24 +449,20 @@ def stream_message_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- insights ---------------------------------------------------------------------------
 
 def first_reply_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parley.operators import insights
-
     return insights.first_reply_seconds(enriched_export(spark, data_dir))
 
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parley.operators import insights
-
     return insights.hourly_demand(enriched_export(spark, data_dir))
 
 
 def returning_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parley.operators import insights
-
     return insights.returning_visitors(enriched_export(spark, data_dir))
 
 
 def reply_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parley.sources import replies as rp
-
     return rp.landing_lag(_parsed_replies(spark, data_dir))
+
+
+def availability_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.availability_timeline(enriched_export(spark, data_dir))

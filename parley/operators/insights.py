@@ -81,9 +81,38 @@ def hourly_demand(chats: DataFrame) -> DataFrame:
 def returning_visitors(chats: DataFrame, min_days: int = 2) -> DataFrame:
     """Visitors with chats on at least ``min_days`` distinct days of a month."""
     dated = chats.where(F.col("chat_date").isNotNull() & F.col("visitorId").isNotNull())
-    monthly = dated.withColumn("month", F.date_trunc("month", F.col("chat_date")).cast("date"))
+    monthly = dated.withColumn("month", F.trunc(F.col("chat_date"), "month"))
     per_visitor = monthly.groupBy("month", "visitorId").agg(
         F.count_distinct("chat_date").alias("active_days"),
         F.count(F.lit(1)).alias("chats"),
     )
     return per_visitor.where(F.col("active_days") >= min_days)
+
+
+def availability_timeline(chats: DataFrame) -> DataFrame:
+    """Per local minute of every day with chats: staffed-hours status and chats started.
+
+    The minutes of each day are generated inside the tasks (one row per day
+    exploded into 1440 minutes), and chats are counted per start minute
+    before the two meet in an equi-join on the minute.
+    """
+    start = F.col("chat_start_timestamp")
+    dated = chats.where(start.isNotNull())
+    # Truncate within TIMESTAMP_NTZ (date_trunc would pass through the session zone).
+    minute_of_start = F.timestamp_add("SECOND", -F.second(start), start)
+    started = dated.groupBy(minute_of_start.alias("minute")).agg(
+        F.count(F.lit(1)).alias("chats_started")
+    )
+    days = dated.select(F.col("chat_date").alias("day")).distinct()
+    midnight = F.col("day").cast("timestamp_ntz")
+    minutes = days.select(
+        F.explode(
+            F.sequence(midnight, F.timestamp_add("MINUTE", F.lit(1439), midnight), F.expr("INTERVAL 1 MINUTE"))
+        ).alias("minute")
+    )
+    timeline = minutes.join(started, "minute", "left")
+    return timeline.select(
+        "minute",
+        clock.availability(F.col("minute")).alias("availability"),
+        F.coalesce(F.col("chats_started"), F.lit(0)).cast("bigint").alias("chats_started"),
+    )

@@ -111,6 +111,10 @@ class ChatTable:
         if self.partition_column:
             self.spark.catalog.recoverPartitions(self.name)
 
+    def drop(self) -> None:
+        """Drop the table if it exists; a table with its own location keeps its files."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+
     def is_external(self) -> bool:
         return self.spark.catalog.getTable(self.name).tableType == "EXTERNAL"
 
@@ -330,21 +334,24 @@ class ChatTable:
         target_file_bytes: int = 128 * 1024 * 1024,
         first: dt.date | None = None,
         last: dt.date | None = None,
-    ) -> list[dt.date]:
+    ) -> dict[dt.date, tuple[int, int]]:
         """Rewrite days holding more files than one per ``target_file_bytes``.
 
         Rows are unchanged; a crowded day is staged once and swapped in through
         a dynamic partition overwrite with about one file per target size.
         ``first`` and ``last`` limit the days looked at (say, last week's).
-        Returns the rewritten days.
+        Returns, for each rewritten day, its file count before and after.
         """
         stats = self.files_per_day(first, last).withColumn(
             "wanted", F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_file_bytes)))
         )
-        crowded_rows = stats.where(F.col("files") > F.col("wanted")).select(self.partition_column, "wanted").collect()
+        crowded_rows = (
+            stats.where(F.col("files") > F.col("wanted")).select(self.partition_column, "wanted", "files").collect()
+        )
         crowded = {r[0]: int(r[1]) for r in crowded_rows if r[0] is not None}
+        before = {r[0]: int(r[2]) for r in crowded_rows if r[0] is not None}
         if not crowded:
-            return []
+            return {}
         days = sorted(crowded)
         cols = self.columns()
         rows = self.read().where(F.col(self.partition_column).isin([date_literal(d) for d in days]))
@@ -364,4 +371,5 @@ class ChatTable:
         finally:
             remove_own_path(self.spark, stage)
         self.spark.catalog.refreshTable(self.name)
-        return days
+        after = {r[0]: int(r[1]) for r in self.files_per_day(days[0], days[-1]).select(self.partition_column, "files").collect()}
+        return {d: (before[d], after.get(d, 0)) for d in days}

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import collections
-import datetime as dt
 
 import pyarrow.parquet as pq
 
@@ -82,3 +81,18 @@ def test_seconds_valued_stamps_are_left_out(spark):
     )
     got = {r["id"]: r["first_reply_seconds"] for r in insights.with_first_reply(df).collect()}
     assert got == {"c1": 30.0, "c2": None, "c3": None}
+
+
+def test_availability_timeline(spark, odd_dir):
+    rows = _export(odd_dir)
+    days = {r["day"] for r in rows if r["day"] is not None}
+    started = collections.Counter(r["start"].replace(second=0) for r in rows if r["start"] is not None)
+    got = {r["minute"]: (r["availability"], r["chats_started"]) for r in jobs.availability_timeline(spark, odd_dir).collect()}
+    assert len(got) == 1440 * len(days)
+    assert sum(n for _, n in got.values()) == sum(started.values())
+    for minute, n in started.items():
+        assert got[minute][1] == n
+    for minute, (status, _) in list(got.items())[:5000]:
+        weekend = minute.isoweekday() in (6, 7)
+        staffed = 9 <= minute.hour < 17
+        assert status == ("weekend" if weekend else "online" if staffed else "after_hours")

@@ -174,6 +174,13 @@ def test_table_reads_back_in_a_new_session(spark):
     assert attached.read().schema["chat_start_timestamp"].dataType.simpleString() == "timestamp_ntz"
 
 
+def test_drop_keeps_files_of_a_located_table(spark):
+    table = seeded(spark)
+    table.drop()
+    assert not table.exists()
+    assert read_location(spark, table.location).count() == 3
+
+
 def test_create_is_idempotent_and_save_modes(spark):
     table = jobs.new_table(spark, "t_save")
     assert table.create() is True
@@ -196,6 +203,7 @@ def test_compaction_keeps_rows_and_bounds_files(spark):
     assert crowded > 0
     rewritten = table.compact()
     assert len(rewritten) >= crowded
+    assert all(files_before > 1 and files_after == 1 for files_before, files_after in rewritten.values())
     assert table.files_per_day().where("files > 1").count() == 0
     assert sorted(map(str, table.read().collect())) == before
 

@@ -52,10 +52,17 @@ def _integer_ok(value: Column, low: int | None = None, high: int | None = None)
     return _nullish(kind) | ok
 
 
+def _is_object(value: Column) -> Column:
+    """True for a JSON object: only objects cast to a (field-less) struct.
+
+    Cheaper than asking for the value's schema, which walks every nested value.
+    """
+    return F.try_variant_get(value, "$", "struct<>").isNotNull()
+
+
 def _message_ok(m: Column) -> Column:
-    is_object = F.startswith(_kind(m), F.lit("OBJECT"))
     return (
-        is_object
+        _is_object(m)
         & _string_ok(F.variant_get(m, "$.type", "variant"))
         & _string_ok(F.variant_get(m, "$.nickname", "variant"))
         & _integer_ok(F.variant_get(m, "$.timestamp", "variant"))
@@ -64,15 +71,14 @@ def _message_ok(m: Column) -> Column:
 
 
 def _messages_ok(value: Column) -> Column:
-    kind = _kind(value)
+    absent = value.isNull() | F.is_variant_null(value)
     elements = F.try_variant_get(value, "$", "array<variant>")
-    is_array = F.startswith(kind, F.lit("ARRAY"))
-    return _nullish(kind) | (is_array & F.forall(elements, _message_ok))
+    return absent | F.coalesce(F.forall(elements, _message_ok), F.lit(False))
 
 
 def is_json_object(v: Column) -> Column:
     """True when the VARIANT holds a JSON object."""
-    return F.coalesce(F.startswith(_kind(v), F.lit("OBJECT")), F.lit(False))
+    return F.coalesce(_is_object(v), F.lit(False))
 
 
 def field_fits(v: Column, name: str, dtype: T.DataType) -> Column:

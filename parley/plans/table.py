@@ -259,11 +259,17 @@ class ChatTable:
             self._write_days(self._aligned(rows), days, stored)
             return
         existing = self.read().where(F.col(self.partition_column).isin([date_literal(d) for d in held]))
-        kept = existing.join(
-            slices,
-            (existing["appId"] == slices["app_id"]) & (existing[self.partition_column] == slices["request_day"]),
-            "left_anti",
+        same_slice = (existing["appId"] == slices["app_id"]) & (
+            existing[self.partition_column] == slices["request_day"]
         )
+        # Reading only the app and day columns tells whether any stored row
+        # survives; when none does (a rerun, or a load of every app), the days
+        # are overwritten with the new rows without reading the old ones.
+        survivors = existing.select("appId", self.partition_column).join(slices, same_slice, "left_anti")
+        if survivors.isEmpty():
+            self._write_days(self._aligned(rows), days, stored)
+            return
+        kept = existing.join(slices, same_slice, "left_anti")
         content = kept.select(*self.columns()).unionByName(self._aligned(rows))
         self._swap_in_days(content, days, stored)
 

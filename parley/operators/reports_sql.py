@@ -180,3 +180,32 @@ SELECT chat_date, visitorName, agentName, duration, message_count FROM enriched
 FILTER_VISITOR_IDS = ENRICHED_EXPORT + """
 SELECT id, chat_date FROM enriched WHERE visitorId = 'v_7c1e0a9d52b34f68e1a0c3d2'
 """
+
+TIMED_MESSAGES = """
+WITH positioned AS (
+  SELECT id AS chat_id, unnest(messages) AS m, generate_subscripts(messages, 1) AS position
+  FROM chat_records
+), timed AS (
+  SELECT chat_id, CAST(position AS INTEGER) AS position, m.timestamp AS message_timestamp_ms,
+         timezone('America/New_York', timezone('UTC', make_timestamp(m.timestamp * 1000))) AS local_time
+  FROM positioned
+  WHERE m.timestamp IS NOT NULL
+)
+"""
+
+LOCAL_CLOCK_PARTS = TIMED_MESSAGES + """
+SELECT chat_id, position, message_timestamp_ms, local_time,
+       CAST(dayofweek(local_time) AS INTEGER) AS day,
+       CAST(hour(local_time) AS INTEGER) AS hour,
+       CAST(minute(local_time) AS INTEGER) AS minute
+FROM timed
+"""
+
+MESSAGE_AVAILABILITY = TIMED_MESSAGES + """
+SELECT chat_id, position, local_time,
+       CASE WHEN local_time IS NULL THEN NULL
+            WHEN dayofweek(local_time) IN (0, 6) THEN 'weekend'
+            WHEN hour(local_time) >= 9 AND hour(local_time) < 17 THEN 'online'
+            ELSE 'after_hours' END AS availability
+FROM timed
+"""

@@ -50,3 +50,19 @@ SELECT r.app_id, r.request_day, r.response_id, r.fetched_at, a.attempts, r.chat_
 FROM ranked r JOIN attempts a USING (app_id, request_day)
 WHERE rn = 1
 """
+
+UNKNOWN_RECORD_KEYS = PARSED_REPLIES + """
+, elements AS (
+  SELECT unnest(CAST(json_extract(j, '$.chats') AS JSON[])) AS e
+  FROM flagged
+  WHERE successful AND json_type(j, '$.chats') = 'ARRAY'
+), keys AS (
+  SELECT unnest(json_keys(e)) AS key_name FROM elements WHERE json_type(e) = 'OBJECT'
+)
+SELECT key_name, CAST(count(*) AS BIGINT) AS records
+FROM keys
+WHERE key_name NOT IN ('id', 'appId', 'accountId', 'referrer', 'startDate', 'userAgent', 'ip', 'page',
+                       'visitorId', 'visitorName', 'visitorPhone', 'visitorEmail', 'agentName', 'agentId',
+                       'duration', 'visits', 'messages')
+GROUP BY key_name
+"""

@@ -103,3 +103,26 @@ def test_filters(spark, odd_dir):
     assert len(apps) == 1
     top = chats.groupBy("appId").count().orderBy("count", ascending=False).first()
     assert busiest.count() == top["count"]
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+@pytest.mark.parametrize(
+    "name,job,statement,table",
+    [
+        ("local_clock_parts", jobs.local_clock_parts, sql.LOCAL_CLOCK_PARTS, "chat_records"),
+        ("message_availability", jobs.message_availability, sql.MESSAGE_AVAILABILITY, "chat_records"),
+        ("load_window_days", jobs.load_window_days, None, "load_runs"),
+        ("unknown_record_keys", jobs.unknown_record_keys, None, "chat_responses"),
+    ],
+    ids=["local_clock_parts", "message_availability", "load_window_days", "unknown_record_keys"],
+)
+def test_more_queries_match_duckdb(spark, request, which, name, job, statement, table):
+    from parley.plans import loads_sql
+    from parley.sources import replies_sql
+
+    statement = statement or {"load_window_days": loads_sql.LOAD_WINDOW_DAYS,
+                              "unknown_record_keys": replies_sql.UNKNOWN_RECORD_KEYS}[name]
+    data_dir = request.getfixturevalue(which)
+    got = spark_rows(job(spark, data_dir))
+    want = [tuple(r) for r in duck(data_dir, table).execute(statement).fetchall()]
+    assert sorted_rows(got) == sorted_rows(want)

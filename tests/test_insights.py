@@ -72,6 +72,7 @@ def test_returning_visitors(spark, odd_dir):
 
 
 def test_seconds_valued_stamps_are_left_out(spark):
+    # Made-up chats: only message types and timestamps matter here.
     rows = [("c1", [("visitor", 1_700_000_000_000), ("agent", 1_700_000_030_000)]),
             ("c2", [("visitor", 1_700_000_000), ("agent", 1_700_000_030)]),
             ("c3", [("agent", 1_700_000_000_000), ("visitor", 1_700_000_005_000)])]

@@ -34,7 +34,7 @@ CASES = [
 ]
 
 
-def test_each_record_is_judged_alone(spark):
+def test_each_record_is_typed_alone(spark):
     body = json.dumps({"apiStatus": "Success", "chats": [c[0] for c in CASES]})
     replies = spark.createDataFrame(
         [(1, "app", None, None, None, None, 200, None, body)],

@@ -88,6 +88,12 @@ def test_empty_batch_changes_nothing(spark):
     assert result.errors.count() == 2
 
 
+def test_replies_without_chats_empty_their_app_days(spark):
+    table = seeded(spark)
+    full(spark, table, [reply(12, "app-1", D2, at(D3), [])], D2, D2)
+    assert ids_by_day(table) == {D1: ["seed-1"], D3: ["seed-3"]}
+
+
 def test_stray_chats_are_rejected_not_stored(spark):
     table = seeded(spark)
     rows = [reply(10, "app-1", D2, at(D3), [chat("undated", "app-1", None), chat("third", "app-1", start(D3))])]

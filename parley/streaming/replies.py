@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from parley.functions.runclock import as_utc
 from parley.operators.messages import normalize_messages
+from parley.plans.scratch import new_scratch_path, remove_own_path
 from parley.plans.table import ChatTable
 from parley.schemas import MESSAGE_ROW, REPLIES, STORED_COLUMNS
 from parley.sources import replies as rp
@@ -89,10 +90,19 @@ class ReplyIngest:
         days = sorted(r[0] for r in todo.select("request_day").distinct().collect())
         if days:
             chosen = rp.replies_of(parsed, todo)
+            # Type and enrich the chosen chats once; the rejects and the table
+            # both read this staged copy, which goes once the table holds it.
             enriched = rp.enrich_batch(chosen.chats, as_of)
-            rp.stray_chats(enriched).write.mode("overwrite").parquet(f"{self.state_dir}/rejects/batch_id={batch_id}")
-            fitting = enriched.where(F.col("chat_date") == F.col("request_day")).select(*STORED_COLUMNS)
-            self.table.replace_app_days(fitting, todo.select("app_id", "request_day"), days)
+            staged_path = new_scratch_path(spark, "stream-batch")
+            enriched.write.partitionBy("request_day").parquet(staged_path)
+            try:
+                staged = spark.read.schema(enriched.schema).parquet(staged_path)
+                rejects = f"{self.state_dir}/rejects/batch_id={batch_id}"
+                rp.stray_chats(staged).write.mode("overwrite").parquet(rejects)
+                fitting = staged.where(F.col("chat_date") == F.col("request_day")).select(*STORED_COLUMNS)
+                self.table.replace_app_days(fitting, todo.select("app_id", "request_day"), days)
+            finally:
+                remove_own_path(spark, staged_path)
             if self.message_table is not None:
                 messages = normalize_messages(self.table.read(), as_of).select(*MESSAGE_ROW.names)
                 self.message_table.rebuild_days_from(messages, days)

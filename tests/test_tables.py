@@ -132,6 +132,17 @@ def test_manual_pull_twice_stores_twice_and_messages_once(spark):
     assert messages.read().columns == MESSAGE_ROW.names
 
 
+def test_manual_pull_for_one_visitor(spark):
+    table = jobs.new_table(spark, "t_manual_visitor")
+    rows = [reply(50, "app-1", D1, at(D2), [chat("v1-a", "app-1", start(D1), visitor="v-1"),
+                                           chat("v2-a", "app-1", start(D1), visitor="v-2"),
+                                           chat("v1-b", "app-1", None, visitor="v-1")])]
+    result = load_replies(table, replies_frame(spark, rows), "manual", LATER, date_from=D1, date_to=D1,
+                          visitor_id="v-1")
+    assert result.batch_chats == 2
+    assert sorted(r["id"] for r in table.read().collect()) == ["v1-a", "v1-b"]
+
+
 def test_append_merge_schema_adds_the_column(spark):
     table = seeded(spark)
     extra = table.read().where("id = 'seed-1'").withColumn("source_batch", F.lit("B"))

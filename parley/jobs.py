@@ -43,6 +43,7 @@ def enriched_export(spark: SparkSession, data_dir: str, as_of=EXPORT_AS_OF) -> D
 # ---- enrichment and its parts -------------------------------------------------
 
 def enrich_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exported chat with run stamps, message count, parsed start and partition date."""
     return enriched_export(spark, data_dir)
 
 
@@ -54,6 +55,7 @@ def ingestion_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of messages of every exported chat (NULL array gives NULL)."""
     raw = read_chat_export(spark, data_dir)
     return raw.select("id", enrich.message_count(F.col("messages")).alias("message_count"))
 
@@ -61,6 +63,7 @@ def message_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_start_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
+    """Start text of every exported chat read by the strict and the tolerant rule."""
     raw = read_chat_export(spark, data_dir)
     return raw.select(
         "id",
@@ -71,12 +74,14 @@ def parse_start_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_chat_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed start and partition date of every exported chat."""
     return enriched_export(spark, data_dir).select("id", "chat_start_timestamp", "chat_date")
 
 
 # ---- filters ---------------------------------------------------------------------
 
 def filter_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chats dated from 2024-03-01 to 2024-05-31 inclusive."""
     return flt.filter_date_range(enriched_export(spark, data_dir), "2024-03-01", "2024-05-31")
 
 
@@ -93,96 +98,118 @@ def filter_app(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chats of one visitor id (a lobby kiosk), compared exactly."""
     return flt.filter_visitor(enriched_export(spark, data_dir), "v_7c1e0a9d52b34f68e1a0c3d2")
 
 
 def filter_recent_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chats from seven days before the run date onward."""
     return flt.filter_recent_days(enriched_export(spark, data_dir), EXPORT_AS_OF)
 
 
 # ---- messages --------------------------------------------------------------------
 
 def explode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per message with its chat's ids, date and start."""
     return messages.explode_messages(enriched_export(spark, data_dir))
 
 
 def normalize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 11-column flattened message table of the export."""
     return messages.normalize_messages(enriched_export(spark, data_dir), EXPORT_AS_OF)
 
 
 def message_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message's epoch milliseconds as UTC second text and as an instant."""
     return messages.message_time(read_chat_export(spark, data_dir))
 
 
 def local_clock_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New York weekday, hour, minute and wall-clock time of each timed message."""
     return messages.local_clock_parts(read_chat_export(spark, data_dir))
 
 
 def message_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staffed-hours class of the moment each timed message was sent."""
     return messages.message_availability(read_chat_export(spark, data_dir))
 
 
 # ---- availability ----------------------------------------------------------------
 
 def availability_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staffed-hours class of each chat's local start."""
     return reports.availability_class(enriched_export(spark, data_dir))
 
 
 def contact_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contact route the site offers for each chat's availability."""
     return reports.contact_route(enriched_export(spark, data_dir))
 
 
 def chats_by_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily chats, messages and unanswered chats per staffed-hours class."""
     return reports.chats_by_availability(enriched_export(spark, data_dir))
 
 
 # ---- reports ---------------------------------------------------------------------
 
 def daily_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily chats, messages and unique visitors of the last seven days, newest first."""
     return reports.daily_activity_report(enriched_export(spark, data_dir), EXPORT_AS_OF)
 
 
 def report_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily chats, messages and unique visitors over every dated day, newest first."""
     return reports.report_newest_first(enriched_export(spark, data_dir))
 
 
 def daily_chat_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chats per day; undated chats form one row."""
     return reports.daily_chat_count(enriched_export(spark, data_dir))
 
 
 def daily_message_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per day, skipping unknown counts."""
     return reports.daily_message_total(enriched_export(spark, data_dir))
 
 
 def daily_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct visitors per day."""
     return reports.daily_unique_visitors(enriched_export(spark, data_dir))
 
 
 def approx_daily_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct visitors per day from a fixed-size sketch."""
     return reports.approx_daily_unique_visitors(enriched_export(spark, data_dir))
 
 
 def daily_report_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily chats, messages and unique visitors per app."""
     return reports.daily_report_by_app(enriched_export(spark, data_dir))
 
 
 def agent_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chats, messages and agent-sent messages per agent and day."""
     return reports.agent_daily_activity(enriched_export(spark, data_dir))
 
 
 def top_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten visitors with the most chats, with first and last day."""
     return reports.top_visitors(enriched_export(spark, data_dir))
 
 
 def duplicate_chat_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chat ids exported more than once, with copies and distinct versions."""
     return reports.duplicate_chat_ids(read_chat_export(spark, data_dir))
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chat rows, message rows, dated and undated rows of the enriched export."""
     return reports.row_counts(enriched_export(spark, data_dir))
 
 
 def chat_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date, visitor, agent, duration and message count of every chat."""
     return reports.chat_batch_summary(enriched_export(spark, data_dir))
 
 
@@ -193,41 +220,50 @@ SCAN_TO = dt.date(2025, 1, 31)
 
 
 def _parsed_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed replies with their envelope fields, success flag and failure kind."""
     return rp.parse_replies(read_replies(spark, data_dir))
 
 
 def envelope_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chat elements of every successful reply as JSON text, with their position."""
     return rp.envelope_unwrap(_parsed_replies(spark, data_dir))
 
 
 def fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One error row per failed landed reply."""
     return rp.fetch_errors(_parsed_replies(spark, data_dir))
 
 
 def typed_chat_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chat records of successful replies that fit the 17-field schema, typed."""
     checked = rp.check_records(rp.records(_parsed_replies(spark, data_dir)))
     return rp.typed_records(checked, "response_id", "chat_index")
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chat records that do not fit the schema, with the first bad field."""
     checked = rp.check_records(rp.records(_parsed_replies(spark, data_dir)))
     return rp.rejected_records(checked).drop("reason")
 
 
 def unknown_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record keys outside the 17 chat fields, with how many records hold each."""
     return rp.unknown_record_keys(rp.records(_parsed_replies(spark, data_dir)))
 
 
 def newest_successful_reply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest successful reply per app and requested day, with attempts and chat count."""
     return rp.newest_successful_reply(_parsed_replies(spark, data_dir))
 
 
 def chat_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed chats of each request's newest successful reply for December 2024 and January 2025."""
     batch = rp.scan_chats(read_replies(spark, data_dir), SCAN_FROM, SCAN_TO)
     return batch.chats.select(*RAW_COLUMNS)
 
 
 def quarantine_stray_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chats of chosen replies that are undated or dated outside the requested day."""
     batch = rp.scan_chats(read_replies(spark, data_dir), SCAN_FROM, SCAN_TO)
     return rp.stray_chats(rp.enrich_batch(batch.chats, EXPORT_AS_OF))
 
@@ -265,6 +301,7 @@ def new_table(spark: SparkSession, purpose: str, schema=None, partitioned: bool
 
 
 def _stored(df: DataFrame) -> DataFrame:
+    """The 22 stored columns in table order."""
     return df.select(*STORED_COLUMNS)
 
 
@@ -345,12 +382,14 @@ def backfill_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- loads from landed replies ----------------------------------------------------------
 
 def _load(spark: SparkSession, data_dir: str, mode: str, as_of: str, table=None, **kw):
+    """Run one load of ``mode`` into ``table`` (a new one when omitted)."""
     table = table or new_table(spark, f"load_{mode}")
     result = loads.load_replies(table, read_replies(spark, data_dir), mode, as_of, **kw)
     return table, result
 
 
 def load_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A full load into an empty table, as of 2025-02-01 12:00 UTC."""
     table, _ = _load(spark, data_dir, "full", LOAD_AS_OF)
     return _stored(table.read())
 
@@ -389,17 +428,20 @@ def replay_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent daily activity next to the row count of a fully loaded table."""
     table, _ = _load(spark, data_dir, "full", LOAD_AS_OF)
     return loads.quality_summary(table, LOAD_AS_OF)
 
 
 def load_window_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days each logged load fetches."""
     return loads.window_days(read_load_runs(spark, data_dir))
 
 
 # ---- streams ------------------------------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    """Fresh output and checkpoint folders for one stream."""
     base = new_scratch_path(spark, f"stream-{purpose}")
     return f"{base}/output", f"{base}/checkpoint"
 
@@ -413,6 +455,7 @@ def stream_availability_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running daily counts over the export read as a stream; run twice to show the restart."""
     output, checkpoint = _stream_paths(spark, "daily-counts")
     for _ in range(2):
         sc.count_daily(sc.read_chat_stream(spark, table_glob(data_dir, CHAT_EXPORT)), EXPORT_AS_OF, output, checkpoint)
@@ -420,6 +463,7 @@ def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error rows of failed replies read as a stream; run twice to show the restart."""
     output, checkpoint = _stream_paths(spark, "fetch-errors")
     for _ in range(2):
         sr.stream_errors(sr.read_reply_stream(spark, table_glob(data_dir, REPLY_LOG)), output, checkpoint)
@@ -427,6 +471,7 @@ def stream_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest_stream(spark: SparkSession, data_dir: str, with_messages: bool):
+    """Stream every landed reply into a new chat table (and message table), twice."""
     table = new_table(spark, "stream_ingest")
     messages = new_table(spark, "stream_messages", schema=MESSAGE_ROW) if with_messages else None
     base = new_scratch_path(spark, "stream-ingest")
@@ -437,11 +482,13 @@ def _ingest_stream(spark: SparkSession, data_dir: str, with_messages: bool):
 
 
 def stream_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chat table kept by the reply stream."""
     table, _ = _ingest_stream(spark, data_dir, with_messages=False)
     return _stored(table.read())
 
 
 def stream_message_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message table kept by the reply stream."""
     _, messages = _ingest_stream(spark, data_dir, with_messages=True)
     return messages.read().select(*MESSAGE_ROW.names)
 
@@ -449,20 +496,25 @@ def stream_message_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- insights ---------------------------------------------------------------------------
 
 def first_reply_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Waiting time to the first agent message per agent and day."""
     return insights.first_reply_seconds(enriched_export(spark, data_dir))
 
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chats, messages and unanswered chats per local weekday and hour."""
     return insights.hourly_demand(enriched_export(spark, data_dir))
 
 
 def returning_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors with chats on two or more days of a month."""
     return insights.returning_visitors(enriched_export(spark, data_dir))
 
 
 def reply_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after each requested day its first successful reply landed."""
     return rp.landing_lag(_parsed_replies(spark, data_dir))
 
 
 def availability_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every local minute of each day with chats, its status and chats started in it."""
     return insights.availability_timeline(enriched_export(spark, data_dir))

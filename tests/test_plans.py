@@ -64,3 +64,10 @@ def test_export_reports_skip_message_bodies(spark, mid_dir, name):
     plan = formatted(getattr(jobs, name)(spark, mid_dir))
     read_schema = plan.split("ReadSchema: ", 1)[1].split("\n", 1)[0]
     assert "messages" in read_schema and "body" not in read_schema and "nickname" not in read_schema
+
+
+def test_table_writes_rebalance_on_the_partition_day(spark, odd_dir):
+    table = jobs.new_table(spark, "t_plan_write")
+    table.create()
+    plan = formatted(table._balanced(table._aligned(jobs.enriched_export(spark, odd_dir))))
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan and "chat_date" in plan.split("REBALANCE_PARTITIONS_BY_COL")[0][-400:]

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.llm import decontamination, simhash
+from parley.llm import decontamination, personal_data, quality, secret_scan, simhash
+from parley.llm.learning import id_remainder
 from parley.sources.files import table_path
 
 
@@ -26,3 +27,24 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of each document and the group of near duplicates it is in."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of each document, learnt from two of three folds of the labels."""
+    documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = id_remainder("doc_id", 3) == 1
+    model = quality.train_quality(documents, labels.where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), quality.quality_score(documents, model).alias("score"))
+    return scored.select("*", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data."""
+    found = personal_data.personal_data(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets."""
+    found = secret_scan.secrets(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans")

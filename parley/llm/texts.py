@@ -7,7 +7,7 @@ text of any length costs a few vector operations rather than a loop.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -26,22 +26,20 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 _PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
 
-def per_text(function: Callable[[str], tuple], returns: str, raw: bool = False) -> Callable[[Column], Column]:
-    """A column function that applies ``function`` to each text (NULL reads as empty).
+def per_batch(function: Callable[[list], Sequence], returns: str, raw: bool = False) -> Callable[[Column], Column]:
+    """A column function that applies ``function`` to lists of texts (NULL reads as empty).
 
-    ``function`` returns one value per field of the ``returns`` struct. With
-    ``raw`` it gets the text's UTF-8 bytes instead of a string.
+    ``function`` returns one sequence of values per field of the ``returns``
+    struct. With ``raw`` it gets the texts' UTF-8 bytes instead of strings.
     """
-    struct = T._parse_datatype_string(returns) if isinstance(returns, str) else returns
+    struct = T.StructType.fromDDL(returns)
     fields = to_arrow_type(struct)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             if raw:
                 texts = texts.cast(pa.large_binary() if pa.types.is_large_string(texts.type) else pa.binary())
-            empty = b"" if raw else ""
-            rows = [function(t.as_py() or empty) for t in texts]
-            columns = zip(*rows, strict=True) if rows else [()] * len(fields)
+            columns = function([t or (b"" if raw else "") for t in texts.to_pylist()])
             yield pa.StructArray.from_arrays(
                 [pa.array(values, f.type) for values, f in zip(columns, fields, strict=True)], fields=list(fields)
             )
@@ -50,6 +48,12 @@ def per_text(function: Callable[[str], tuple], returns: str, raw: bool = False)
     return F.arrow_udf(run, struct)
 
 
+def per_text(function: Callable[[str], tuple], returns: str, raw: bool = False) -> Callable[[Column], Column]:
+    """Like :func:`per_batch`, for a ``function`` of one text that returns one value per field."""
+    width = len(T.StructType.fromDDL(returns))
+    return per_batch(lambda texts: list(zip(*map(function, texts), strict=True)) or [[]] * width, returns, raw)
+
+
 def alphanumeric_words(text: bytes) -> list[bytes]:
     """Runs of digits, letters and non-ASCII characters, with A-Z lower-cased."""
     return text.translate(_PLAIN).split()
@@ -101,3 +105,14 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     """Cut the frame's lineage in the cluster's shared checkpoint folder."""
     checkpoint_root(frame.sparkSession)
     return frame.checkpoint()
+
+
+def ascii_lower(text: str) -> str:
+    """The text with A-Z lower-cased where that alone keeps every character's place."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else "".join(c.lower() if c.isascii() else c for c in text)
+
+
+def listed(spans: list[tuple[str, int, int]]) -> str:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parley.llm.texts import alphanumeric_words, per_text, run_digests, word_hashes
+from parley.llm.texts import KeySet, alphanumeric_words, per_text, run_digests, word_hashes
 
 PASSAGE_WORDS = 10
 SHINGLE_WORDS = 3
@@ -31,24 +31,6 @@ SHINGLE_WORDS = 3
 BLOCK_CHARS = 16_000_000
 
 
-class KeySet:
-    """A set of 64-bit keys that looks up whole arrays at once."""
-
-    def __init__(self, keys: np.ndarray) -> None:
-        self.keys = np.unique(keys)
-        self.mask = np.uint64((1 << max(10, (8 * len(self.keys)).bit_length())) - 1)
-        self.seen = np.zeros(int(self.mask) + 1, bool)
-        self.seen[self.keys & self.mask] = True
-
-    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in ``wanted`` whose key is in the set, and each key's rank."""
-        at = np.flatnonzero(self.seen[wanted & self.mask])
-        rank = np.searchsorted(self.keys, wanted[at])
-        rank[rank == len(self.keys)] = 0
-        same = self.keys[rank] == wanted[at] if len(self.keys) else np.zeros(len(at), bool)
-        return at[same], rank[same]
-
-
 class PassageIndex:
     """Passages of one block of items, found by their rarest shingle."""
 

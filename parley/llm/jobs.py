@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.llm import decontamination, personal_data, quality, secret_scan, simhash
+from parley.llm import decontamination, personal_data, pieces, quality, secret_scan, simhash
 from parley.llm.learning import id_remainder
 from parley.sources.files import table_path
 
@@ -48,3 +48,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets."""
     found = secret_scan.secrets(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def sentencepiece_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two best segmentations of each document, and the hash of what the best one decodes to."""
+    path = pieces.model_path()
+    encoded = pieces.encode(read_table(spark, data_dir, "documents"), path)
+    return pieces.decode(encoded, path).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.llm import decontamination, personal_data, pieces, quality, secret_scan, simhash
+from parley.llm import decontamination, personal_data, pieces, quality, repeated_passages, secret_scan, simhash
 from parley.llm.learning import id_remainder
 from parley.sources.files import table_path
 
@@ -55,3 +55,9 @@ def sentencepiece_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     path = pieces.model_path()
     encoded = pieces.encode(read_table(spark, data_dir, "documents"), path)
     return pieces.decode(encoded, path).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+
+
+def substring_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats passages of earlier ones, and the hash of what stays."""
+    kept = repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

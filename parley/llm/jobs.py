@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.llm import decontamination, personal_data, pieces, quality, repeated_passages, secret_scan, simhash
+from parley.llm import decontamination, personal_data, pieces, quality, repeated_passages, secret_scan, simhash, syncmers
 from parley.llm.learning import id_remainder
 from parley.sources.files import table_path
 
@@ -61,3 +61,8 @@ def substring_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats passages of earlier ones, and the hash of what stays."""
     kept = repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def syncmer_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of each document, and how far it survives an edit of half the text."""
+    return syncmers.fingerprints(read_table(spark, data_dir, "documents"))

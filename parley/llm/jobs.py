@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.llm import decontamination, personal_data, pieces, quality, repeated_passages, secret_scan, simhash, syncmers
+from parley.llm import (
+    decontamination,
+    language,
+    personal_data,
+    pieces,
+    quality,
+    repeated_passages,
+    secret_scan,
+    simhash,
+    syncmers,
+    toxicity,
+)
 from parley.llm.learning import id_remainder
 from parley.sources.files import table_path
 
@@ -66,3 +77,20 @@ def substring_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
 def syncmer_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of each document, and how far it survives an edit of half the text."""
     return syncmers.fingerprints(read_table(spark, data_dir, "documents"))
+
+
+def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learnt from three of four folds."""
+    documents = read_table(spark, data_dir, "documents")
+    model = language.train_language(documents.where(id_remainder("doc_id", 4) != 2))
+    named = language.identify_language(documents, model)
+    return named.select("doc_id", (id_remainder("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of each document, learnt from two of three folds of the labels."""
+    documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = id_remainder("doc_id", 3) == 1
+    model = toxicity.train_toxicity(documents, labels.where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(documents, model).alias("score"))
+    return scored.select("*", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))

@@ -12,18 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parley.llm.texts import checkpointed
+from parley.llm.texts import checkpointed, join_hot
 
 
 def _to_smallest_around(links: DataFrame) -> DataFrame:
     ends = links.unionAll(links.select(F.col("low").alias("node"), F.col("node").alias("low")))
     around = ends.groupBy(F.col("node").alias("low")).agg(F.least(F.min("low"), F.first("node")).alias("least"))
-    return links.join(around, "low").select("node", F.col("least").alias("low")).distinct()
+    return join_hot(links, around, "low").select("node", F.col("least").alias("low")).distinct()
 
 
 def _join_lower_ends(links: DataFrame) -> DataFrame:
     least = links.groupBy("node").agg(F.min("low").alias("least"))
-    moved = links.join(least, "node").select(F.col("low").alias("node"), F.col("least").alias("low")).where("node > low")
+    moved = join_hot(links, least, "node").select(F.col("low").alias("node"), F.col("least").alias("low")).where("node > low")
     return moved.unionAll(least.select("node", F.col("least").alias("low"))).distinct()
 
 

@@ -18,7 +18,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -146,9 +146,11 @@ class Vocabulary:
                 into[end].append((i, score, ids))
                 best[end] = max(best[end], best[i] + score)
         scores, found = [], []
-        heap = [(-best[n], n, 0.0, None)]
+        # Each place is left at most n_best times, so ties cannot multiply.
+        heap, visits, serial = [(-best[n], n, 0, 0.0, None)], [0] * (n + 1), count(1)
         while heap and len(found) < n_best:
-            bound, at, after, path = heapq.heappop(heap)
+            bound, at, _, after, path = heapq.heappop(heap)
+            visits[at] += 1
             if at == 0:
                 scores.append(-bound)
                 ids = []
@@ -157,8 +159,9 @@ class Vocabulary:
                     path = path[1]
                 found.append(np.array(ids, np.int32).tobytes())
                 continue
-            for start, score, ids in into[at]:
-                heapq.heappush(heap, (-(best[start] + score + after), start, score + after, (ids, path)))
+            if visits[at] <= n_best:
+                for start, score, ids in into[at]:
+                    heapq.heappush(heap, (-(best[start] + score + after), start, next(serial), score + after, (ids, path)))
         return scores, found
 
     def _learn(self, words: set[str]) -> None:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parley.llm.texts import per_text, run_digests, sliding, word_hashes
+from parley.llm.texts import join_hot, per_text, run_digests, sliding, word_hashes
 
 PASSAGE_WORDS = 50
 PHRASE_WORDS = 8
@@ -141,12 +141,12 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         .select("doc_id", "wording", F.col("p.phrases").alias("phrase"), F.col("p.places").alias("place"))
     )
     recurring = phrases.groupBy("phrase").agg(F.min("wording").alias("low"), F.max("wording").alias("high")).where("low < high").select("phrase")
-    places = phrases.select("doc_id", "phrase", "place").join(recurring, "phrase").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    places = join_hot(phrases.select("doc_id", "phrase", "place"), recurring, "phrase").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     places = places.join(firsts.select("doc_id"), "doc_id", "left_semi")
 
     passages = docs.join(places, "doc_id", "left").select("doc_id", "text", "places").mapInArrow(_candidate_passages, "doc_id long, start int, digest long, mark int")
     owners = passages.groupBy("digest", "mark").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last").select("digest", "mark", "owner")
-    repeats = passages.join(owners, ["digest", "mark"]).where("doc_id > owner").groupBy("doc_id").agg(F.collect_list(F.struct("start", "digest")).alias("repeats"))
+    repeats = join_hot(passages, owners, "digest", "mark").where("doc_id > owner").groupBy("doc_id").agg(F.collect_list(F.struct("start", "digest")).alias("repeats"))
 
     copy = F.col("doc_id").isNotNull() & ~F.coalesce(F.array_contains("first_wordings", wording), F.lit(False))
     marked = docs.join(repeats, "doc_id", "left").join(firsts, "doc_id", "left").select("doc_id", "text", copy.alias("copy"), "repeats")

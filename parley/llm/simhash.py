@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parley.llm.components import components
-from parley.llm.texts import checkpointed, per_text
+from parley.llm.texts import checkpointed, join_hot, per_text
 
 BITS = 64
 SHINGLE_WORDS = 3
@@ -95,10 +95,11 @@ def correlated_parts(total: int, both: np.ndarray, parts: int) -> list[list[int]
 
 def _work(total: int, both: np.ndarray, part: list[int], most: int) -> list[float]:
     """Estimated keys and candidate pairs of a part for each threshold up to ``most``."""
+    total = max(total, 1)
     differ = np.zeros(most + 1)
     differ[0] = 1
     for bit in part:
-        p = both[bit, bit] / max(total, 1)
+        p = both[bit, bit] / total
         d = 2 * p * (1 - p)
         differ[1:] = differ[1:] * (1 - d) + differ[:-1] * d
         differ[0] *= 1 - d
@@ -146,7 +147,7 @@ def near_links(fingerprints: DataFrame, distance: int = MAX_DISTANCE) -> DataFra
         "bits", F.explode(F.array(*(F.struct(F.lit(i).alias("mask"), F.col("bits").bitwiseAND(F.lit(_signed(m))).alias("value")) for i, m in enumerate(masks)))).alias("key")
     )
     sizes = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    shared = checkpointed(keys.join(sizes, "key"))
+    shared = checkpointed(join_hot(keys, sizes, "key"))
     few = shared.where(F.col("size") <= PAIRED_GROUP).select("key", "bits")
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
     pairs = few.withColumnRenamed("bits", "a").join(few.withColumnRenamed("bits", "b"), "key").where((F.col("a") < F.col("b")) & (apart <= distance))
@@ -177,7 +178,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, di
     groups = components(near_links(first.select("bits"), distance)).withColumnsRenamed({"node": "bits", "component": "root"})
     rooted = first.join(groups, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(smallest, "root").select("bits", "component_id")
+    named = join_hot(rooted, smallest, "root").select("bits", "component_id")
     return prints.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 

@@ -134,3 +134,13 @@ def ascii_lower(text: str) -> str:
 def listed(spans: list[tuple[str, int, int]]) -> str:
     """Spans as ``kind:start:end``, joined by commas."""
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+
+
+def join_hot(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """Join on ``keys`` so that adaptive execution can split a key that many rows share.
+
+    It only splits shuffles that stand right below the join. An aggregate over the same
+    keys would share its shuffle with the join; one more key gives the join its own.
+    """
+    own = F.xxhash64(*keys)
+    return left.withColumn("_key", own).join(right.withColumn("_key", own), [*keys, "_key"]).drop("_key")

@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from parley.llm.texts import KeySet, per_batch
 
 #: Words whose segmentations each Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 #: Characters of text, and of new words, that are worked on together.
-TEXT_CHARS, WORD_CHARS = 4_000_000, 250_000
+TEXT_CHARS, WORD_CHARS = 2_000_000, 250_000
 #: Longer words, and those with unknown characters, take their forward pass alone.
 LONGEST_SHARED = 48
 _SPACE = "▁"
@@ -121,10 +121,10 @@ class Vocabulary:
             found.append((open_words, piece[step, first[open_words] + end - step]))
             open_words = open_words[place[open_words] > 0]
         owner, ids = (np.concatenate([f[i] for f in reversed(found)]) for i in (0, 1))
-        spelt = ids[np.argsort(owner, kind="stable")].tobytes()
+        packed = ids[np.argsort(owner, kind="stable")].tobytes()
         ends, begin = np.cumsum(np.bincount(owner, minlength=len(words))) * 4, 0
         for word, total, end, lost in zip(words, best[size, every].tolist(), ends.tolist(), loss.tolist(), strict=True):
-            self.words[word] = (total, spelt[begin:end], lost)
+            self.words[word] = (total, packed[begin:end], lost)
             begin = end
 
     def _backward(self, word: str, n_best: int) -> tuple[list[float], list[bytes]]:
@@ -221,7 +221,11 @@ class Vocabulary:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that the pieces spell."""
-        return b"".join(map(self.spelling.__getitem__, ids.tolist())).decode(errors="replace")[1:]
+        return spelt(self.spelling, ids)
+
+
+def spelt(spelling: list[bytes], ids: np.ndarray) -> str:
+    return b"".join(map(spelling.__getitem__, ids.tolist())).decode(errors="replace")[1:]
 
 
 def encode(documents: DataFrame, path: str, n_best: int = 2) -> DataFrame:
@@ -244,11 +248,11 @@ def encode(documents: DataFrame, path: str, n_best: int = 2) -> DataFrame:
 
 def decode(encoded: DataFrame, path: str) -> DataFrame:
     """``encoded`` with a column ``text`` that its ``pieces`` spell; NULL pieces give NULL."""
-    sent = encoded.sparkSession.sparkContext.broadcast(Vocabulary(path, 1))
+    sent = encoded.sparkSession.sparkContext.broadcast(Vocabulary(path, 1).spelling)
 
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for pieces in batches:
-            yield pa.array([sent.value.decode(p.values.to_numpy()) if p.is_valid else None for p in pieces], pa.string())
+            yield pa.array([spelt(sent.value, p.values.to_numpy()) if p.is_valid else None for p in pieces], pa.string())
 
     spell.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return encoded.withColumn("text", F.arrow_udf(spell, "string")("pieces"))

@@ -518,3 +518,20 @@ def reply_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def availability_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every local minute of each day with chats, its status and chats started in it."""
     return insights.availability_timeline(enriched_export(spark, data_dir))
+
+
+def unanswered_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of chats and number of visitors that no agent answered, per day and staffed-hours class."""
+    return insights.unanswered_rate(enriched_export(spark, data_dir))
+
+
+def drop_legacy_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the old message table next to the chat table, twice; the chats stay as they are."""
+    chats = enriched_export(spark, data_dir)
+    table, legacy = new_table(spark, "chats"), new_table(spark, "old_messages", partitioned=False)
+    table.create()
+    table.append(chats)
+    legacy.overwrite_with_schema(messages.normalize_messages(chats, EXPORT_AS_OF).select(*MESSAGE_ROW.names))
+    legacy.drop()
+    legacy.drop()
+    return table.read().agg(F.count(F.lit(1)).alias("chat_rows")).select(F.lit(legacy.exists()).alias("message_table_exists"), "chat_rows")

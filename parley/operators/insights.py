@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parley.functions import clock
+from parley.schemas import DEFAULT_ZONE
 
 # Message timestamps before this are taken to be seconds sent by mistake and
 # are left out of waiting times (1973-03-03 in milliseconds).
@@ -89,30 +90,56 @@ def returning_visitors(chats: DataFrame, min_days: int = 2) -> DataFrame:
     return per_visitor.where(F.col("active_days") >= min_days)
 
 
-def availability_timeline(chats: DataFrame) -> DataFrame:
+def availability_timeline(chats: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Per local minute of every day with chats: staffed-hours status and chats started.
 
-    The minutes of each day are generated inside the tasks (one row per day
-    exploded into 1440 minutes), and chats are counted per start minute
-    before the two meet in an equi-join on the minute.
+    The minutes of each day are generated inside the tasks as UTC instants, so a
+    day on which clocks change has 1,380 or 1,500 of them; ``utc_minute`` tells
+    the repeated ones apart. Chats are counted per start minute before the two
+    meet in an equi-join. A start in the repeated hour counts as the first one.
     """
     start = F.col("chat_start_timestamp")
     dated = chats.where(start.isNotNull())
     # Truncate within TIMESTAMP_NTZ (date_trunc would pass through the session zone).
     minute_of_start = F.timestamp_add("SECOND", -F.second(start), start)
-    started = dated.groupBy(minute_of_start.alias("minute")).agg(
+    started = dated.groupBy(F.convert_timezone(F.lit(zone), F.lit("UTC"), minute_of_start).alias("utc_minute")).agg(
         F.count(F.lit(1)).alias("chats_started")
     )
     days = dated.select(F.col("chat_date").alias("day")).distinct()
-    midnight = F.col("day").cast("timestamp_ntz")
-    minutes = days.select(
-        F.explode(
-            F.sequence(midnight, F.timestamp_add("MINUTE", F.lit(1439), midnight), F.expr("INTERVAL 1 MINUTE"))
-        ).alias("minute")
+    first, following = (
+        F.convert_timezone(F.lit(zone), F.lit("UTC"), day.cast("timestamp_ntz"))
+        for day in (F.col("day"), F.date_add("day", 1))
+    )
+    last = F.timestamp_add("MINUTE", F.lit(-1), following)
+    minutes = days.select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MINUTE"))).alias("utc_minute"))
+    timeline = minutes.join(started, "utc_minute", "left").withColumn(
+        "minute", F.convert_timezone(F.lit("UTC"), F.lit(zone), F.col("utc_minute"))
     )
-    timeline = minutes.join(started, "minute", "left")
     return timeline.select(
         "minute",
+        "utc_minute",
         clock.availability(F.col("minute")).alias("availability"),
         F.coalesce(F.col("chats_started"), F.lit(0)).cast("bigint").alias("chats_started"),
     )
+
+
+def unanswered_rate(chats: DataFrame) -> DataFrame:
+    """Chats and visitors that no agent answered, per day and staffed-hours class.
+
+    Chats are first summed per visitor, so one very busy visitor costs a row per
+    task. A visitor is unanswered if all their chats of that day and class are.
+    """
+    slot = clock.availability(F.col("chat_start_timestamp")).alias("availability")
+    dated = chats.where(F.col("chat_date").isNotNull())
+    per_visitor = dated.groupBy("chat_date", slot, "visitorId").agg(
+        F.count(F.lit(1)).alias("chats"), F.count_if(F.col("agentId").isNull()).alias("unanswered")
+    )
+    known = F.col("visitorId").isNotNull()
+    out = per_visitor.groupBy("chat_date", "availability").agg(
+        F.sum("chats").alias("chats"),
+        F.sum("unanswered").alias("unanswered"),
+        F.count_if(known).alias("visitors"),
+        F.count_if(known & (F.col("unanswered") == F.col("chats"))).alias("unanswered_visitors"),
+    )
+    share = (F.col("unanswered") / F.col("chats")).alias("unanswered_share")
+    return out.select("chat_date", "availability", "chats", "unanswered", share, "visitors", "unanswered_visitors")

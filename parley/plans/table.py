@@ -61,6 +61,16 @@ def _overwrite_mode(df: DataFrame, mode: str):
             conf.set(key, old)
 
 
+@contextmanager
+def _kept_on_failure(stage: str):
+    """Name the staged copy in any error: it may be the only whole copy of its days."""
+    try:
+        yield
+    except Exception as error:
+        error.add_note(f"the full content of the days being replaced is kept in {stage}")
+        raise
+
+
 def read_location(spark: SparkSession, location: str, schema: T.StructType = STORED_CHAT) -> DataFrame:
     """Read a chat table from its folder alone, as a new session that knows only the path would."""
     return spark.read.schema(schema).parquet(location)
@@ -152,28 +162,39 @@ class ChatTable:
             return df.hint("rebalance", self.partition_column)
         return df.hint("rebalance")
 
+    def _missing_columns(self, df: DataFrame) -> list[T.StructField]:
+        current = set(self.columns())
+        return [f for f in df.schema.fields if f.name not in current]
+
+    def _add_columns(self, fields: list[T.StructField]) -> None:
+        if fields:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_ddl(T.StructType(fields))})")
+            self.spark.catalog.refreshTable(self.name)
+
     def append(self, df: DataFrame, merge_schema: bool = False) -> None:
         """Append rows as they are, with no deduplication.
 
         With ``merge_schema`` the batch's extra columns are first added to the
-        table; existing rows read NULL in them. Columns the batch lacks are
-        written as NULL.
+        table; existing rows read NULL in them. Without it they are an error, so
+        that no column is lost unseen. Columns the batch lacks are written as NULL.
         """
-        if merge_schema:
-            current = set(self.columns())
-            extra = [f for f in df.schema.fields if f.name not in current]
-            if extra:
-                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_ddl(T.StructType(extra))})")
-                self.spark.catalog.refreshTable(self.name)
+        extra = self._missing_columns(df)
+        if extra and not merge_schema:
+            raise ValueError(f"{self.name} has no columns {[f.name for f in extra]}; use merge_schema to add them")
+        self._add_columns(extra)
         self._balanced(self._aligned(df)).write.insertInto(self.name)
 
     def save(self, df: DataFrame, mode: str = "append") -> None:
-        """Create the table from the batch when absent; else append or overwrite it."""
+        """Create the table when absent; else append or overwrite it.
+
+        Either way the table gains the batch's new columns and keeps its own.
+        """
         if mode not in ("append", "overwrite"):
             raise ValueError("mode must be 'append' or 'overwrite'")
         if self.create() or mode == "append":
-            self.append(df)
+            self.append(df, merge_schema=True)
             return
+        self._add_columns(self._missing_columns(df))
         rows = self._balanced(self._aligned(df))
         with _overwrite_mode(rows, "static"):
             rows.write.insertInto(self.name, overwrite=True)
@@ -245,6 +266,7 @@ class ChatTable:
 
         ``rows`` hold the new chats in the stored columns, each dated inside
         its slice; ``slices`` has columns ``app_id`` and ``request_day``;
+        a slice without an ``app_id`` covers every app of its day;
         ``days`` lists the slices' days. Other apps' rows on those days are
         kept, other days are untouched. Each day is rebuilt in a staged copy
         and swapped in whole, so running it again gives the same table. Days
@@ -258,7 +280,13 @@ class ChatTable:
         if not held:
             self._write_days(self._aligned(rows), days, stored)
             return
-        existing = self.read().where(F.col(self.partition_column).isin([date_literal(d) for d in held]))
+        whole = slices.where(F.col("app_id").isNull() & F.col("request_day").isin([date_literal(d) for d in held]))
+        whole_days = {r[0] for r in whole.select("request_day").distinct().collect()}
+        partial = [date_literal(d) for d in held if d not in whole_days]
+        if not partial:
+            self._write_days(self._aligned(rows), days, stored)
+            return
+        existing = self.read().where(F.col(self.partition_column).isin(partial))
         same_slice = (existing["appId"] == slices["app_id"]) & (
             existing[self.partition_column] == slices["request_day"]
         )
@@ -292,7 +320,7 @@ class ChatTable:
         stored = set(self.stored_days()) if stored is None else stored
         stage = new_scratch_path(self.spark, "day-rebuild")
         seen = Observation(f"staged_days_{uuid.uuid4().hex}")
-        try:
+        with _kept_on_failure(stage):
             staging = self._balanced(content).observe(seen, F.collect_set(self.partition_column).alias("days"))
             staging.write.partitionBy(self.partition_column).parquet(stage)
             filled = set(seen.get["days"] or [])
@@ -301,8 +329,7 @@ class ChatTable:
                 with _overwrite_mode(staged, "dynamic"):
                     staged.select(*self.columns()).write.insertInto(self.name, overwrite=True)
             self.delete_days([d for d in days if d not in filled and d in stored])
-        finally:
-            remove_own_path(self.spark, stage)
+        remove_own_path(self.spark, stage)
         self.spark.catalog.refreshTable(self.name)
 
     def rebuild_days_from(self, source: DataFrame, days: list[dt.date]) -> None:
@@ -345,7 +372,8 @@ class ChatTable:
 
         Rows are unchanged; a crowded day is staged once and swapped in through
         a dynamic partition overwrite with about one file per target size.
-        ``first`` and ``last`` limit the days looked at (say, last week's).
+        ``first`` and ``last`` limit the days looked at (say, last week's); without
+        them undated chats are compacted too.
         Returns, for each rewritten day, its file count before and after.
         """
         stats = self.files_per_day(first, last).withColumn(
@@ -354,28 +382,31 @@ class ChatTable:
         crowded_rows = (
             stats.where(F.col("files") > F.col("wanted")).select(self.partition_column, "wanted", "files").collect()
         )
-        crowded = {r[0]: int(r[1]) for r in crowded_rows if r[0] is not None}
-        before = {r[0]: int(r[2]) for r in crowded_rows if r[0] is not None}
+        crowded = {r[0]: int(r[1]) for r in crowded_rows}
+        before = {r[0]: int(r[2]) for r in crowded_rows}
         if not crowded:
             return {}
-        days = sorted(crowded)
-        cols = self.columns()
-        rows = self.read().where(F.col(self.partition_column).isin([date_literal(d) for d in days]))
+        days = sorted(d for d in crowded if d is not None)
+        cols, day = self.columns(), F.col(self.partition_column)
+        in_crowded = day.isin([date_literal(d) for d in days]) if days else F.lit(False)
+        rows = self.read().where(in_crowded | day.isNull() if None in crowded else in_crowded)
         # Spread each day over as many write tasks as it needs files.
-        wanted = F.create_map(*[x for d in days for x in (date_literal(d), F.lit(crowded[d]))])
+        wanted = F.lit(crowded.get(None, 1))
+        if days:
+            of_day = F.create_map(*[x for d in days for x in (date_literal(d), F.lit(crowded[d]))])
+            wanted = F.when(day.isNull(), wanted).otherwise(of_day[day])
         row_hash = F.xxhash64(*[F.col(c) for c in cols if c != "messages"])
-        bucket = F.pmod(row_hash, wanted[F.col(self.partition_column)])
-        planned = rows.withColumn("_bucket", bucket).repartition(
-            sum(crowded.values()), self.partition_column, "_bucket"
-        ).drop("_bucket")
         stage = new_scratch_path(self.spark, "compaction")
-        try:
-            planned.write.partitionBy(self.partition_column).parquet(stage)
+        with _kept_on_failure(stage):
+            rows.write.partitionBy(self.partition_column).parquet(stage)
             staged = self.spark.read.schema(self.spark.table(self.name).schema).parquet(stage)
-            with _overwrite_mode(staged, "dynamic"):
-                staged.select(*cols).write.insertInto(self.name, overwrite=True)
-        finally:
-            remove_own_path(self.spark, stage)
+            # Files are dealt out in the write itself; reading the copy splits them anew.
+            planned = staged.withColumn("_bucket", F.pmod(row_hash, wanted)).repartition(
+                sum(crowded.values()), self.partition_column, "_bucket"
+            )
+            with _overwrite_mode(planned, "dynamic"):
+                planned.select(*cols).write.insertInto(self.name, overwrite=True)
+        remove_own_path(self.spark, stage)
         self.spark.catalog.refreshTable(self.name)
-        after = {r[0]: int(r[1]) for r in self.files_per_day(days[0], days[-1]).select(self.partition_column, "files").collect()}
-        return {d: (before[d], after.get(d, 0)) for d in days}
+        after = {r[0]: int(r[1]) for r in self.files_per_day(first, last).select(self.partition_column, "files").collect()}
+        return {d: (before[d], after.get(d, 0)) for d in crowded}

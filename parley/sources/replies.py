@@ -283,8 +283,14 @@ REQUEST_KEYS = ("response_id", "app_id", "request_day", "chat_index")
 
 
 def enrich_batch(chats: DataFrame, as_of) -> DataFrame:
-    """Enrich typed chats, keeping the request keys in front of the 22 stored columns."""
-    return enrich_chats(chats, as_of, keep=REQUEST_KEYS)
+    """Enrich typed chats, keeping the request keys in front of the 22 stored columns.
+
+    A reply to one app's request holds that app's chats, also where a chat lacks its
+    ``appId`` or names another; they are stored under the requested app, where the
+    next load of the same request finds and replaces them.
+    """
+    of_request = chats.withColumn("appId", F.coalesce("app_id", "appId"))
+    return enrich_chats(of_request, as_of, keep=REQUEST_KEYS)
 
 
 def stray_chats(chats_enriched: DataFrame) -> DataFrame:

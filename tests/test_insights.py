@@ -86,14 +86,30 @@ def test_seconds_valued_stamps_are_left_out(spark):
 
 def test_availability_timeline(spark, odd_dir):
     rows = _export(odd_dir)
-    days = {r["day"] for r in rows if r["day"] is not None}
     started = collections.Counter(r["start"].replace(second=0) for r in rows if r["start"] is not None)
-    got = {r["minute"]: (r["availability"], r["chats_started"]) for r in jobs.availability_timeline(spark, odd_dir).collect()}
-    assert len(got) == 1440 * len(days)
-    assert sum(n for _, n in got.values()) == sum(started.values())
-    for minute, n in started.items():
-        assert got[minute][1] == n
-    for minute, (status, _) in list(got.items())[:5000]:
-        weekend = minute.isoweekday() in (6, 7)
-        staffed = 9 <= minute.hour < 17
-        assert status == ("weekend" if weekend else "online" if staffed else "after_hours")
+    found = jobs.availability_timeline(spark, odd_dir).collect()
+    assert len({r["utc_minute"] for r in found}) == len(found)
+    assert sum(r["chats_started"] for r in found) == sum(started.values())
+    for r in found[:5000]:
+        minute = r["minute"]
+        staffed = "online" if 9 <= minute.hour < 17 else "after_hours"
+        assert r["availability"] == ("weekend" if minute.isoweekday() in (6, 7) else staffed)
+
+
+def test_timeline_of_days_on_which_clocks_change(spark):
+    starts = ["2024-03-10 03:30:10", "2024-11-03 01:30:00", "2024-11-04 12:00:00"]
+    chats = spark.createDataFrame([(s,) for s in starts], "s string").selectExpr(
+        "cast(s as timestamp_ntz) as chat_start_timestamp", "to_date(s) as chat_date"
+    )
+    found = insights.availability_timeline(chats).collect()
+    assert collections.Counter(str(r["minute"].date()) for r in found) == {"2024-03-10": 1380, "2024-11-03": 1500, "2024-11-04": 1440}
+    assert sorted(str(r["minute"])[:16] for r in found if r["chats_started"]) == [s[:16] for s in starts]
+
+
+def test_unanswered_rate(spark):
+    rows = [("v1", None), ("v1", "a"), ("v2", None), ("v2", None), (None, None)]
+    chats = spark.createDataFrame(rows, "visitorId string, agentId string").selectExpr(
+        "*", "timestamp_ntz'2024-01-02 10:00:00' as chat_start_timestamp", "date'2024-01-02' as chat_date"
+    )
+    (row,) = insights.unanswered_rate(chats).collect()
+    assert tuple(row)[1:] == ("online", 5, 4, 0.8, 2, 1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from parley import jobs
@@ -90,8 +91,44 @@ def test_empty_batch_changes_nothing(spark):
 
 def test_replies_without_chats_empty_their_app_days(spark):
     table = seeded(spark)
+    with_chats = reply(13, "app-1", D1, at(D2 + dt.timedelta(days=2)), [chat("new-1", "app-1", start(D1))])
+    full(spark, table, [reply(12, "app-1", D2, at(D3), []), with_chats], D2, D2)
+    assert ids_by_day(table) == {D1: ["new-1"], D3: ["seed-3"]}
+
+
+def test_a_load_without_any_chat_changes_nothing(spark):
+    table = seeded(spark)
+    before = ids_by_day(table)
     full(spark, table, [reply(12, "app-1", D2, at(D3), [])], D2, D2)
-    assert ids_by_day(table) == {D1: ["seed-1"], D3: ["seed-3"]}
+    assert ids_by_day(table) == before
+
+
+def test_reloads_replace_chats_without_or_with_another_app(spark):
+    nameless = chat("a", "app-1", start(D2)) | {"appId": None}
+    for app in ("app-1", None):
+        table = seeded(spark)
+        rows = [reply(20, app, D2, at(D3), [nameless, chat("b", "app-9", start(D2))])]
+        for _ in range(3):
+            full(spark, table, rows, D2, D2)
+            assert ids_by_day(table) == {D1: ["seed-1"], D2: ["a", "b"], D3: ["seed-3"]}
+
+
+def test_saves_keep_new_columns_and_plain_appends_refuse_them(spark):
+    table = seeded(spark)
+    rated = table.read().where(F.col("id") == "seed-1").withColumn("rating", F.lit(5))
+    rated = spark.createDataFrame(rated.collect(), rated.schema)
+    with pytest.raises(ValueError, match="rating"):
+        table.append(rated)
+    table.save(rated)
+    assert sorted(str(r.rating) for r in table.read().collect()) == ["5", "None", "None", "None"]
+
+
+def test_compaction_covers_undated_chats(spark):
+    table = jobs.new_table(spark, "t_undated")
+    for i in range(4):
+        manual(spark, table, [reply(i, "app-1", D1, at(D2), [chat(f"u{i}", "app-1", None), chat(f"d{i}", "app-1", start(D1))])], D1, D1)
+    assert table.compact() == {None: (4, 1), D1: (4, 1)}
+    assert ids_by_day(table) == {None: ["u0", "u1", "u2", "u3"], D1: ["d0", "d1", "d2", "d3"]}
 
 
 def test_stray_chats_are_rejected_not_stored(spark):

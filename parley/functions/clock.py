@@ -34,6 +34,12 @@ def utc_wall_clock(ms: Column) -> Column:
     return F.when(_in_range(ms), F.timestamp_add("MILLISECOND", ms, epoch))
 
 
+def utc_clock(instant: Column) -> Column:
+    """A TIMESTAMP instant as UTC wall-clock time, whatever the session's time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
 def instant_from_millis(ms: Column) -> Column:
     """Epoch milliseconds as a TIMESTAMP instant."""
     return F.when(_in_range(ms), F.timestamp_millis(ms))

@@ -34,6 +34,8 @@ from parley.plans.scratch import new_scratch_path, remove_own_path
 from parley.schemas import PARTITION_COLUMN, STORED_CHAT
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+#: Table property that names the staged copy of a replacement under way.
+_PENDING = "parley.pending_replacement"
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -61,16 +63,6 @@ def _overwrite_mode(df: DataFrame, mode: str):
             conf.set(key, old)
 
 
-@contextmanager
-def _kept_on_failure(stage: str):
-    """Name the staged copy in any error: it may be the only whole copy of its days."""
-    try:
-        yield
-    except Exception as error:
-        error.add_note(f"the full content of the days being replaced is kept in {stage}")
-        raise
-
-
 def read_location(spark: SparkSession, location: str, schema: T.StructType = STORED_CHAT) -> DataFrame:
     """Read a chat table from its folder alone, as a new session that knows only the path would."""
     return spark.read.schema(schema).parquet(location)
@@ -86,6 +78,7 @@ class ChatTable:
         location: str | None = None,
         schema: T.StructType = STORED_CHAT,
         partition_column: str | None = PARTITION_COLUMN,
+        app_column: str = "appId",
     ):
         if "." not in name:
             raise ValueError("use a qualified table name, database.table")
@@ -95,6 +88,7 @@ class ChatTable:
         self.location = location
         self.schema = schema
         self.partition_column = partition_column
+        self.app_column = app_column
 
     # ---- catalog -------------------------------------------------------------------
 
@@ -102,9 +96,13 @@ class ChatTable:
         return self.spark.catalog.tableExists(self.name)
 
     def create(self) -> bool:
-        """Create the database and table when absent; True when created now."""
+        """Create the database and table when absent; True when created now.
+
+        An existing table whose last replacement was interrupted is completed first.
+        """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
         if self.exists():
+            self.finish_replacement()
             return False
         parts = f" PARTITIONED BY (`{self.partition_column}`)" if self.partition_column else ""
         where = f" LOCATION '{self.location}'" if self.location else ""
@@ -178,6 +176,7 @@ class ChatTable:
         table; existing rows read NULL in them. Without it they are an error, so
         that no column is lost unseen. Columns the batch lacks are written as NULL.
         """
+        self.finish_replacement()
         extra = self._missing_columns(df)
         if extra and not merge_schema:
             raise ValueError(f"{self.name} has no columns {[f.name for f in extra]}; use merge_schema to add them")
@@ -236,17 +235,19 @@ class ChatTable:
     def delete_days(self, days: list[dt.date]) -> None:
         """Remove whole days, files included.
 
-        For a table with its own location the day folders are cleared first,
-        as dropping a partition there keeps its files. The catalog then drops
-        all the days in one statement, which for a managed table also removes
-        the files.
+        One statement takes all the days out of the table at once, and for a
+        managed table removes their files. A table with its own location keeps
+        the files of dropped days, so their folders are then cleared as well.
         """
         if not days:
             return
+        self.finish_replacement()
+        specs = ", ".join(f"PARTITION (`{self.partition_column}` = DATE'{d.isoformat()}')" for d in days)
+        drop = f"ALTER TABLE {self.name} DROP IF EXISTS {specs}"
+        self.spark.sql(drop)
         if self.is_external():
             self._clear_day_files(days)
-        specs = ", ".join(f"PARTITION (`{self.partition_column}` = DATE'{d.isoformat()}')" for d in days)
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
+            self.spark.sql(drop)
         self.spark.catalog.refreshTable(self.name)
 
     def delete_day(self, day: dt.date) -> None:
@@ -275,6 +276,7 @@ class ChatTable:
         """
         if not days:
             return
+        self.finish_replacement()
         stored = set(self.stored_days())
         held = [d for d in days if d in stored]
         if not held:
@@ -287,13 +289,13 @@ class ChatTable:
             self._write_days(self._aligned(rows), days, stored)
             return
         existing = self.read().where(F.col(self.partition_column).isin(partial))
-        same_slice = (existing["appId"] == slices["app_id"]) & (
+        same_slice = (existing[self.app_column] == slices["app_id"]) & (
             existing[self.partition_column] == slices["request_day"]
         )
         # Reading only the app and day columns tells whether any stored row
         # survives; when none does (a rerun, or a load of every app), the days
         # are overwritten with the new rows without reading the old ones.
-        survivors = existing.select("appId", self.partition_column).join(slices, same_slice, "left_anti")
+        survivors = existing.select(self.app_column, self.partition_column).join(slices, same_slice, "left_anti")
         if survivors.isEmpty():
             self._write_days(self._aligned(rows), days, stored)
             return
@@ -311,6 +313,40 @@ class ChatTable:
         self.delete_days([d for d in days if d not in filled and d in stored])
         self.spark.catalog.refreshTable(self.name)
 
+    def overwrite_days(self, content: DataFrame, days: list[dt.date]) -> None:
+        """Make ``days`` hold exactly ``content``, which must not read this table."""
+        self.create()
+        self._write_days(self._aligned(content), days, set(self.stored_days()))
+
+    @contextmanager
+    def _replacing_from(self, stage: str):
+        """Note the staged copy in the table until the days it replaces are whole.
+
+        Spark removes a day's old files before it moves the new ones in, so for a
+        moment the copy may be the only one.
+        """
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_PENDING}' = '{stage}')")
+        yield
+        self.spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES IF EXISTS ('{_PENDING}')")
+        remove_own_path(self.spark, stage)
+
+    def finish_replacement(self) -> bool:
+        """Complete a replacement that was interrupted; True when there was one.
+
+        Its staged copy is written over the days it holds. The copy came from an
+        earlier run and stays in the scratch space. Every write to the table calls
+        this first, so that the copy is never older than the table.
+        """
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").where(F.col("key") == _PENDING).collect()
+        if not properties:
+            return False
+        staged = self.spark.read.schema(self.spark.table(self.name).schema).parquet(properties[0]["value"])
+        with _overwrite_mode(staged, "dynamic"):
+            self._balanced(staged.select(*self.columns())).write.insertInto(self.name, overwrite=True)
+        self.spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES IF EXISTS ('{_PENDING}')")
+        self.spark.catalog.refreshTable(self.name)
+        return True
+
     def _swap_in_days(self, content: DataFrame, days: list[dt.date], stored: set | None = None) -> None:
         """Stage the new content of ``days`` once, overwrite those days with it, clear the emptied ones.
 
@@ -320,16 +356,15 @@ class ChatTable:
         stored = set(self.stored_days()) if stored is None else stored
         stage = new_scratch_path(self.spark, "day-rebuild")
         seen = Observation(f"staged_days_{uuid.uuid4().hex}")
-        with _kept_on_failure(stage):
-            staging = self._balanced(content).observe(seen, F.collect_set(self.partition_column).alias("days"))
-            staging.write.partitionBy(self.partition_column).parquet(stage)
-            filled = set(seen.get["days"] or [])
+        staging = self._balanced(content).observe(seen, F.collect_set(self.partition_column).alias("days"))
+        staging.write.partitionBy(self.partition_column).parquet(stage)
+        filled = set(seen.get["days"] or [])
+        with self._replacing_from(stage):
             if filled:
                 staged = self.spark.read.schema(self.spark.table(self.name).schema).parquet(stage)
                 with _overwrite_mode(staged, "dynamic"):
                     staged.select(*self.columns()).write.insertInto(self.name, overwrite=True)
-            self.delete_days([d for d in days if d not in filled and d in stored])
-        remove_own_path(self.spark, stage)
+        self.delete_days([d for d in days if d not in filled and d in stored])
         self.spark.catalog.refreshTable(self.name)
 
     def rebuild_days_from(self, source: DataFrame, days: list[dt.date]) -> None:
@@ -376,6 +411,7 @@ class ChatTable:
         them undated chats are compacted too.
         Returns, for each rewritten day, its file count before and after.
         """
+        self.finish_replacement()
         stats = self.files_per_day(first, last).withColumn(
             "wanted", F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_file_bytes)))
         )
@@ -397,8 +433,8 @@ class ChatTable:
             wanted = F.when(day.isNull(), wanted).otherwise(of_day[day])
         row_hash = F.xxhash64(*[F.col(c) for c in cols if c != "messages"])
         stage = new_scratch_path(self.spark, "compaction")
-        with _kept_on_failure(stage):
-            rows.write.partitionBy(self.partition_column).parquet(stage)
+        rows.write.partitionBy(self.partition_column).parquet(stage)
+        with self._replacing_from(stage):
             staged = self.spark.read.schema(self.spark.table(self.name).schema).parquet(stage)
             # Files are dealt out in the write itself; reading the copy splits them anew.
             planned = staged.withColumn("_bucket", F.pmod(row_hash, wanted)).repartition(
@@ -406,7 +442,6 @@ class ChatTable:
             )
             with _overwrite_mode(planned, "dynamic"):
                 planned.select(*cols).write.insertInto(self.name, overwrite=True)
-        remove_own_path(self.spark, stage)
         self.spark.catalog.refreshTable(self.name)
         after = {r[0]: int(r[1]) for r in self.files_per_day(first, last).select(self.partition_column, "files").collect()}
         return {d: (before[d], after.get(d, 0)) for d in crowded}

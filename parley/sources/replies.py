@@ -9,7 +9,8 @@ endpoint's JSON envelope ``{apiStatus, apiStatusMessage, chats: [...]}``.
   never mistaken for an empty day.
 * The envelope is read with ``from_json`` and each element of ``chats`` is kept
   as a VARIANT, so every chat record keeps the JSON type of its values and is
-  typed on its own: one bad value rejects only its record.
+  typed on its own: one bad value rejects only its record. Records are typed in
+  the task that unwraps them, so none crosses a shuffle untyped.
 * For each (app, day) the newest successful reply wins (latest ``fetched_at``,
   ties to the larger ``response_id``). Winners are found on a narrow projection
   and joined back by id, so reply bodies never cross a shuffle.
@@ -24,27 +25,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parley.functions import jsontyping as jt
+from parley.functions.clock import utc_clock
 from parley.functions.runclock import date_literal
 from parley.operators.enrich import enrich_chats
 from parley.schemas import RAW_COLUMNS, STORED_CHAT
 
 ENVELOPE = "struct<apiStatus:string,apiStatusMessage:string,chats:array<variant>,_unparsed:string>"
+STRICT = {
+    "columnNameOfCorruptRecord": "_unparsed",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 UNKNOWN_ERROR = "Unknown error"
 
 
+def _one_value(body):
+    """Whether ``body`` is one JSON value with nothing after it.
+
+    Spark's JSON functions stop reading behind the first value. Inside an array
+    followed by a mark of its own, anything left over moves or breaks the mark.
+    """
+    mark = F.hex(F.xxhash64(body))
+    return F.get_json_object(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')), "$[1]") == mark
+
+
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Add the envelope's fields, the success flag and the failure kind and message.
 
     The body is parsed once per reply: every envelope field is read from the
     same ``from_json`` value outside any condition, so Spark computes it once.
     Text that is not a JSON object lands in ``_unparsed``; only then is the
-    body checked again, since an object whose ``chats`` is not an array lands
-    there too.
+    body parsed again, since an object whose ``chats`` is not an array lands
+    there too. Single quotes, ``NaN`` and text after the object are not JSON.
     """
-    env = F.from_json(F.col("body"), ENVELOPE, {"columnNameOfCorruptRecord": "_unparsed"})
-    is_object = env.isNotNull() & (
-        env["_unparsed"].isNull() | F.json_object_keys(F.col("body")).isNotNull()
-    )
+    body = F.col("body")
+    env = F.from_json(body, ENVELOPE, STRICT)
+    other_object = F.schema_of_variant(F.try_parse_json(body)).startswith("OBJECT")
+    is_object = env.isNotNull() & (env["_unparsed"].isNull() | other_object) & _one_value(body)
     status = F.col("http_status")
     out = replies.withColumns(
         {
@@ -89,12 +106,7 @@ def fetch_errors(parsed: DataFrame) -> DataFrame:
 
 
 def records(parsed: DataFrame) -> DataFrame:
-    """One row per chat element of every successful reply, as a VARIANT ``record_v``.
-
-    The explode streams inside the reply's task; the rebalance hint then lets
-    adaptive execution spread the records of one very large reply (a hot app's
-    day) over several tasks before they are typed.
-    """
+    """One row per chat element of every successful reply, as a VARIANT ``record_v``."""
     ok = parsed.where(F.col("successful"))
     exploded = ok.select(
         "response_id",
@@ -110,7 +122,7 @@ def records(parsed: DataFrame) -> DataFrame:
         "fetched_at",
         (F.col("pos0") + 1).cast("int").alias("chat_index"),
         "record_v",
-    ).hint("rebalance")
+    )
 
 
 def envelope_unwrap(parsed: DataFrame) -> DataFrame:
@@ -141,16 +153,19 @@ def typed_records(checked: DataFrame, *keep: str) -> DataFrame:
     return typed.select(*keep, *[F.col("chat")[c].alias(c) for c in RAW_COLUMNS])
 
 
-def rejected_records(checked: DataFrame) -> DataFrame:
-    """Records that failed typing, with the chat id when readable and the first bad field."""
-    v = F.col("record_v")
+def _readable_id(v):
+    """The record's chat id where it is a text."""
     id_value = F.try_variant_get(v, "$.id", "variant")
-    chat_id = F.when(
+    return F.when(
         jt.is_json_object(v) & (F.schema_of_variant(id_value) == F.lit("STRING")),
         F.try_variant_get(v, "$.id", "string"),
     )
+
+
+def rejected_records(checked: DataFrame, *keep: str) -> DataFrame:
+    """Records that failed typing, with the chat id when readable and the first bad field."""
     return checked.where(~F.col("fits")).select(
-        "response_id", "chat_index", chat_id.alias("chat_id"), "field", "reason"
+        *keep, "response_id", "chat_index", _readable_id(F.col("record_v")).alias("chat_id"), "field", "reason"
     )
 
 
@@ -208,6 +223,13 @@ def request_window(
     return out
 
 
+def outcomes(parsed: DataFrame) -> DataFrame:
+    """What became of each reply, without its body: enough for :func:`winners` and :func:`fetch_errors`."""
+    return parsed.select(
+        "response_id", "app_id", "date_from", "fetched_at", "successful", "error_kind", "error_message"
+    )
+
+
 def winners(parsed: DataFrame) -> DataFrame:
     """(app_id, request_day, response_id, fetched_at) of the newest successful reply per request."""
     best = (
@@ -254,7 +276,7 @@ def replies_of(parsed: DataFrame, chosen_ids: DataFrame) -> ReplyBatch:
         chats=chats,
         requests=chosen_ids,
         errors=fetch_errors(parsed),
-        rejected=rejected_records(checked),
+        rejected=rejected_records(checked, "app_id", "request_day"),
     )
 
 
@@ -293,6 +315,24 @@ def enrich_batch(chats: DataFrame, as_of) -> DataFrame:
     return enrich_chats(of_request, as_of, keep=REQUEST_KEYS)
 
 
+def enriched_records(parsed: DataFrame, chosen_ids: DataFrame, as_of) -> DataFrame:
+    """Every record of the chosen replies in one pass, keyed like :func:`enrich_batch`.
+
+    Accepted records are typed and enriched. Misfits have a ``reason``, with
+    ``field`` and ``misfit_id`` (the chat id when readable) and no chat columns.
+    """
+    chosen = parsed.join(chosen_ids.select("response_id"), "response_id", "left_semi")
+    checked = check_records(records(chosen))
+    v = F.col("record_v")
+    typed = checked.withColumn("chat", F.when(F.col("fits"), jt.typed_record(v))).withColumn(
+        "misfit_id", F.when(~F.col("fits"), _readable_id(v))
+    )
+    misfit_keys = ("misfit_id", "field", "reason")
+    chats = typed.select(*REQUEST_KEYS, *misfit_keys, *[F.col("chat")[c].alias(c) for c in RAW_COLUMNS])
+    of_request = chats.withColumn("appId", F.coalesce("app_id", "appId"))
+    return enrich_chats(of_request, as_of, keep=(*REQUEST_KEYS, *misfit_keys))
+
+
 def stray_chats(chats_enriched: DataFrame) -> DataFrame:
     """Chats whose start date is missing or differs from the requested day."""
     stray = chats_enriched.where(
@@ -324,7 +364,7 @@ def landing_lag(parsed: DataFrame) -> DataFrame:
     zone = F.coalesce(F.col("time_zone"), F.lit("America/New_York"))
     # Both instants as UTC wall clock, so the difference ignores the session zone.
     day_end = F.convert_timezone(zone, F.lit("UTC"), F.date_add(F.col("date_from"), 1).cast("timestamp_ntz"))
-    landed = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("fetched_at").cast("timestamp_ntz"))
+    landed = utc_clock(F.col("fetched_at"))
     narrow = parsed.select(
         "app_id",
         F.col("date_from").alias("request_day"),

@@ -51,8 +51,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 class ReplyIngest:
     """``foreachBatch`` handler that applies landed replies to the chat table.
 
-    ``state_dir`` holds the applied-reply log, error rows and rejects, one
-    folder per micro-batch. A ``message_table`` partitioned by ``chat_date``
+    ``state_dir`` holds the applied-reply log, error rows, rejected records and
+    stray chats (``rejects``), one folder per micro-batch. A ``message_table`` partitioned by ``chat_date``
     is rebuilt for every touched day from the chat table, so it always equals
     the flattened chat table.
     """
@@ -76,9 +76,12 @@ class ReplyIngest:
         spark = batch.sparkSession
         as_of = as_utc(self.clock())  # read once per micro-batch
         parsed = rp.parse_replies(batch)
-        rp.fetch_errors(parsed).write.mode("overwrite").parquet(f"{self.state_dir}/errors/batch_id={batch_id}")
+        # Bodies are read twice: here for what became of each reply, then for the chats.
+        rp.outcomes(parsed).write.mode("overwrite").parquet(f"{self.state_dir}/outcomes/batch_id={batch_id}")
+        outcomes = spark.read.parquet(f"{self.state_dir}/outcomes/batch_id={batch_id}")
+        rp.fetch_errors(outcomes).write.mode("overwrite").parquet(f"{self.state_dir}/errors/batch_id={batch_id}")
 
-        newest = rp.winners(parsed)
+        newest = rp.winners(outcomes)
         applied = self._applied_before(spark, batch_id)
         if applied is not None:
             newest = newest.join(applied, ["app_id", "request_day"], "left").where(
@@ -89,14 +92,18 @@ class ReplyIngest:
         todo = spark.read.parquet(f"{self.state_dir}/pending/batch_id={batch_id}")
         days = sorted(r[0] for r in todo.select("request_day").distinct().collect())
         if days:
-            chosen = rp.replies_of(parsed, todo)
             # Type and enrich the chosen chats once; the rejects and the table
             # both read this staged copy, which goes once the table holds it.
-            enriched = rp.enrich_batch(chosen.chats, as_of)
+            enriched = rp.enriched_records(parsed, todo, as_of).hint("rebalance", "request_day")
             staged_path = new_scratch_path(spark, "stream-batch")
             enriched.write.partitionBy("request_day").parquet(staged_path)
             try:
-                staged = spark.read.schema(enriched.schema).parquet(staged_path)
+                records = spark.read.schema(enriched.schema).parquet(staged_path)
+                misfits = records.where(F.col("reason").isNotNull()).select(
+                    "response_id", "app_id", "request_day", "chat_index", F.col("misfit_id").alias("chat_id"), "field", "reason"
+                )
+                misfits.write.mode("overwrite").parquet(f"{self.state_dir}/rejected/batch_id={batch_id}")
+                staged = records.where(F.col("reason").isNull())
                 rejects = f"{self.state_dir}/rejects/batch_id={batch_id}"
                 rp.stray_chats(staged).write.mode("overwrite").parquet(rejects)
                 fitting = staged.where(F.col("chat_date") == F.col("request_day")).select(*STORED_COLUMNS)

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.functions.starttime import start_timestamp
-from parley.operators import enrich, insights, messages, reports
+from parley.operators import enrich, insights, messages, privacy, reports
 from parley.operators import filters as flt
-from parley.plans import loads
+from parley.plans import accounts, loads, upkeep
 from parley.plans.scratch import new_scratch_path
 from parley.plans.table import ChatTable, read_location
 from parley.schemas import MESSAGE_ROW, PARTITION_COLUMN, RAW_COLUMNS, STORED_CHAT, STORED_COLUMNS
@@ -24,7 +24,9 @@ from parley.sources import replies as rp
 from parley.sources.files import (
     CHAT_EXPORT,
     REPLY_LOG,
+    read_account_replies,
     read_chat_export,
+    read_erasure_requests,
     read_load_runs,
     read_replies,
     table_glob,
@@ -535,3 +537,44 @@ def drop_legacy_table(spark: SparkSession, data_dir: str) -> DataFrame:
     legacy.drop()
     legacy.drop()
     return table.read().agg(F.count(F.lit(1)).alias("chat_rows")).select(F.lit(legacy.exists()).alias("message_table_exists"), "chat_rows")
+
+
+def offline_reply_promise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions asked outside staffed hours, and how many were answered within a day."""
+    return insights.offline_reply_promise(read_chat_export(spark, data_dir))
+
+
+# ---- single chats and whole accounts -------------------------------------------------------
+
+def deduplicate_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored export with each chat once, in its longest version."""
+    table = new_table(spark, "deduplicate")
+    table.create()
+    table.append(enriched_export(spark, data_dir))
+    upkeep.deduplicate(table)
+    return _stored(table.read())
+
+
+def erase_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored export without the chats of visitors who asked for deletion."""
+    table, said = new_table(spark, "erase"), new_table(spark, "erase_messages", schema=MESSAGE_ROW)
+    chats = enriched_export(spark, data_dir)
+    for stored, rows in ((table, chats), (said, messages.normalize_messages(chats, EXPORT_AS_OF))):
+        stored.create()
+        stored.append(rows)
+    upkeep.erase_visitors(table, read_erasure_requests(spark, data_dir), said, EXPORT_AS_OF)
+    return _stored(table.read())
+
+
+def pull_account_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chat table that all replies to account-wide requests leave."""
+    table = new_table(spark, "accounts")
+    accounts.load_account_ranges(table, read_account_replies(spark, data_dir))
+    return _stored(table.read())
+
+
+def redact_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message of the account-wide replies with card and account numbers masked."""
+    replies = read_account_replies(spark, data_dir).withColumn("app_id", F.lit(None).cast("string"))
+    checked = rp.check_records(rp.records(rp.parse_replies(replies)))
+    return privacy.redact_transcripts(rp.typed_records(checked, "response_id", "chat_index"))

@@ -143,3 +143,46 @@ def unanswered_rate(chats: DataFrame) -> DataFrame:
     )
     share = (F.col("unanswered") / F.col("chats")).alias("unanswered_share")
     return out.select("chat_date", "availability", "chats", "unanswered", share, "visitors", "unanswered_visitors")
+
+
+#: Timestamps below this are seconds sent by mistake.
+_LEAST_MILLIS = 100_000_000_000
+_DAY_MILLIS = 24 * 60 * 60 * 1000
+
+
+def offline_reply_promise(chats: DataFrame) -> DataFrame:
+    """Whether what visitors ask outside staffed hours is answered within 24 hours, per day and class.
+
+    An answer may come in the same chat or in any chat of the same visitor. The 24
+    hours after a question end on the next UTC day, so the last agent message of its
+    day and the first of the next one decide; no question meets every message.
+    """
+
+    def sent_by(who: str):
+        said = F.filter("messages", lambda m: (m["type"] == who) & (m["timestamp"] >= _LEAST_MILLIS))
+        return F.transform(said, lambda m: m["timestamp"])
+
+    asked = chats.select("visitorId", F.array_min(sent_by("visitor")).alias("asked"), sent_by("agent").alias("replies"))
+    local = clock.local_wall_clock(F.col("asked"))
+    questions = asked.where(F.col("asked").isNotNull()).select(
+        "visitorId", "asked", "replies", (F.col("asked") - F.pmod("asked", F.lit(_DAY_MILLIS))).alias("day"),
+        F.to_date(local).alias("question_date"), clock.availability(local).alias("availability"),
+    ).where(F.col("availability").isin(clock.AFTER_HOURS, clock.WEEKEND))
+
+    sent = asked.where(F.col("visitorId").isNotNull()).select("visitorId", F.explode("replies").alias("at"))
+    day = F.col("at") - F.pmod("at", F.lit(_DAY_MILLIS))
+    nothing = F.lit(None).cast("bigint")
+    roles = F.array(
+        F.struct(day.alias("day"), F.col("at").alias("same_day"), nothing.alias("next_day")),
+        F.struct((day - _DAY_MILLIS).alias("day"), nothing.alias("same_day"), F.col("at").alias("next_day")),
+    )
+    replies = sent.select("visitorId", F.explode(roles).alias("r")).groupBy("visitorId", F.col("r.day").alias("day")).agg(
+        F.max("r.same_day").alias("last_that_day"), F.min("r.next_day").alias("first_next_day")
+    )
+    in_chat = F.exists("replies", lambda at: (at > F.col("asked")) & (at <= F.col("asked") + _DAY_MILLIS))
+    elsewhere = (F.col("last_that_day") > F.col("asked")) | (F.col("first_next_day") <= F.col("asked") + _DAY_MILLIS)
+    answered = F.coalesce(in_chat, F.lit(False)) | F.coalesce(elsewhere, F.lit(False))
+    checked = questions.join(replies, ["visitorId", "day"], "left").withColumn("answered", answered)
+    return checked.groupBy("question_date", "availability").agg(
+        F.count(F.lit(1)).alias("questions"), F.count_if("answered").alias("answered"), F.count_if(~F.col("answered")).alias("overdue")
+    )

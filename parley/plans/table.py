@@ -38,6 +38,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PENDING = "parley.pending_replacement"
 
 
+def _sql_day(day: dt.date | None) -> str:
+    return "NULL" if day is None else f"DATE'{day.isoformat()}'"
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -228,7 +232,7 @@ class ChatTable:
             for day in days:
                 self.spark.sql(
                     f"INSERT OVERWRITE TABLE {self.name} "
-                    f"PARTITION (`{self.partition_column}` = DATE'{day.isoformat()}') SELECT * FROM {view}"
+                    f"PARTITION (`{self.partition_column}` = {_sql_day(day)}) SELECT * FROM {view}"
                 )
         self.spark.catalog.dropTempView(view)
 
@@ -242,7 +246,7 @@ class ChatTable:
         if not days:
             return
         self.finish_replacement()
-        specs = ", ".join(f"PARTITION (`{self.partition_column}` = DATE'{d.isoformat()}')" for d in days)
+        specs = ", ".join(f"PARTITION (`{self.partition_column}` = {_sql_day(d)})" for d in days)
         drop = f"ALTER TABLE {self.name} DROP IF EXISTS {specs}"
         self.spark.sql(drop)
         if self.is_external():
@@ -356,9 +360,12 @@ class ChatTable:
         stored = set(self.stored_days()) if stored is None else stored
         stage = new_scratch_path(self.spark, "day-rebuild")
         seen = Observation(f"staged_days_{uuid.uuid4().hex}")
-        staging = self._balanced(content).observe(seen, F.collect_set(self.partition_column).alias("days"))
+        day = F.col(self.partition_column)
+        staging = self._balanced(content).observe(
+            seen, F.collect_set(day).alias("days"), F.count_if(day.isNull()).alias("undated")
+        )
         staging.write.partitionBy(self.partition_column).parquet(stage)
-        filled = set(seen.get["days"] or [])
+        filled = set(seen.get["days"] or []) | ({None} if seen.get["undated"] else set())
         with self._replacing_from(stage):
             if filled:
                 staged = self.spark.read.schema(self.spark.table(self.name).schema).parquet(stage)
@@ -367,6 +374,10 @@ class ChatTable:
         self.delete_days([d for d in days if d not in filled and d in stored])
         self.spark.catalog.refreshTable(self.name)
 
+    def replace_days(self, content: DataFrame, days: list[dt.date | None]) -> None:
+        """Make stored ``days`` (None: the undated chats) hold exactly ``content``, which may read this table."""
+        self._swap_in_days(content, days, set(days))
+
     def rebuild_days_from(self, source: DataFrame, days: list[dt.date]) -> None:
         """Make the given days hold exactly ``source``'s rows for them.
 

@@ -103,3 +103,27 @@ LOAD_RUNS = T.StructType(
 )
 
 DEFAULT_ZONE = "America/New_York"
+
+# Replies to requests for every app of an account and a range of days.
+ACCOUNT_REPLIES = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("account_id", T.StringType()),
+        T.StructField("mode", T.StringType()),
+        T.StructField("date_from", T.DateType()),
+        T.StructField("date_to", T.DateType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField("transport_error", T.StringType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
+ERASURE_REQUESTS = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("visitor_id", T.StringType()),
+        T.StructField("email", T.StringType()),
+    ]
+)

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parley.schemas import LOAD_RUNS, RAW_CHAT, REPLIES
+from parley.schemas import ACCOUNT_REPLIES, ERASURE_REQUESTS, LOAD_RUNS, RAW_CHAT, REPLIES
 
 CHAT_EXPORT = "chat_records"
 REPLY_LOG = "chat_responses"
 LOAD_LOG = "load_runs"
+ACCOUNT_REPLY_LOG = "range_responses"
+ERASURE_LOG = "erasure_requests"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -41,3 +43,13 @@ def read_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load-request log: one row per requested load."""
     return spark.read.schema(LOAD_RUNS).parquet(table_path(data_dir, LOAD_LOG))
+
+
+def read_account_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed replies to requests for a whole account and a range of days."""
+    return spark.read.schema(ACCOUNT_REPLIES).parquet(table_path(data_dir, ACCOUNT_REPLY_LOG))
+
+
+def read_erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors who asked for their chats to be deleted."""
+    return spark.read.schema(ERASURE_REQUESTS).parquet(table_path(data_dir, ERASURE_LOG))

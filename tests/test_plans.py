@@ -49,7 +49,7 @@ def test_reply_bodies_never_cross_a_shuffle(spark, mid_dir):
     plan = formatted(jobs.chat_api_scan(spark, mid_dir))
     inputs = exchange_inputs(plan)
     assert inputs, "expected shuffles in the plan"
-    assert not any("body#" in line for line in inputs)
+    assert not any("body#" in line or "record_v#" in line for line in inputs)
     assert "BroadcastHashJoin LeftSemi" in plan or "LeftSemi" in plan
 
 

@@ -3,13 +3,15 @@
 A run of 24 bytes is a closed syncmer if, of the 8-byte runs inside it, the one with
 the least hash is its first or last. That depends on the run alone and not on what
 stands around it, so an edit leaves all syncmers outside it as they were. A fingerprint
-keeps the 64 syncmers with the least hashes and where they start. Two texts are alike
-as far as their syncmers agree and stand at one common distance from each other.
+keeps the quarter of the syncmers with hashes below a fixed bound, or the 64 with the
+least hashes if that is more, and where they start. Two texts are alike as far as their
+syncmers agree and follow each other in the same order.
 """
 
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +23,10 @@ from pyspark.sql import functions as F
 from parley.llm.texts import mixed, sliding
 
 LONG, SHORT = 24, 8
+#: Anchors that a fingerprint has at least, if its text has as many.
 ANCHORS = 64
+#: Syncmers with hashes below this, a quarter of them, are anchors in texts of any length.
+ALWAYS_BELOW = 1 << 46
 _LEAST_ID = -(1 << 63)
 
 Anchors = tuple[np.ndarray, np.ndarray]
@@ -37,10 +42,10 @@ def syncmers(text: bytes) -> Anchors:
     least = sliding(short, inside + 1)
     at = np.flatnonzero((least == short[:-inside]) | (least == short[inside:]))
     hashes = mixed(short[at] + mixed(short[at + SHORT] + mixed(short[at + inside]))) >> np.uint64(16)
-    if len(at) > 4 * ANCHORS:
-        near = hashes <= np.partition(hashes, 4 * ANCHORS)[4 * ANCHORS]
-        if len(np.unique(hashes[near])) >= ANCHORS:
-            hashes, at = hashes[near], at[near]
+    always = np.flatnonzero(hashes < ALWAYS_BELOW)
+    values, first = np.unique(hashes[always], return_index=True)
+    if len(values) >= ANCHORS:
+        return values, at[always[first]]
     values, first = np.unique(hashes, return_index=True)
     return values[:ANCHORS], at[first[:ANCHORS]]
 
@@ -55,22 +60,34 @@ def read(fingerprint: str) -> Anchors:
     return np.array([int(h, 16) for h, _ in parts], np.uint64), np.array([int(at, 16) for _, at in parts], np.int64)
 
 
+def _complete_up_to(hashes: np.ndarray) -> int:
+    """The hash up to which a fingerprint holds all syncmers of its text."""
+    return max(int(hashes[-1]), ALWAYS_BELOW - 1) if len(hashes) >= ANCHORS else (1 << 48) - 1
+
+
+def _longest_rise(places: list[int]) -> int:
+    """The length of the longest increasing subsequence."""
+    ends: list[int] = []  # the least place that ends a rise of each length
+    for place in places:
+        at = bisect_left(ends, place)
+        ends[at : at + 1] = [place]
+    return len(ends)
+
+
 def likeness(a: Anchors, b: Anchors) -> float:
     """About the share of text that two fingerprints have in common, from 0 to 1.
 
-    Only anchors among the least of both texts count, as each fingerprint holds all of
-    its text's anchors up to its last. Two empty texts are alike.
+    Common anchors count if they come in the same order in both texts, however much was
+    inserted or deleted between them. Only hashes up to which both fingerprints are
+    complete are compared. Two empty texts are alike.
     """
     if not len(a[0]) or not len(b[0]):
         return float(len(a[0]) == len(b[0]))
-    union = np.union1d(a[0], b[0])[:ANCHORS]
-    _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    common = a[0][i] <= union[-1]
-    if not common.any():
-        return 0.0
-    shift = a[1][i[common]] - b[1][j[common]]
-    agree = np.unique(shift, return_counts=True)[1].max() / len(union)
-    return float(2 * agree / (1 + agree))
+    last = min(_complete_up_to(a[0]), _complete_up_to(b[0]))
+    m, n = (int(np.searchsorted(hashes, np.uint64(last), side="right")) for hashes in (a[0], b[0]))
+    _, i, j = np.intersect1d(a[0][:m], b[0][:n], assume_unique=True, return_indices=True)
+    ordered = _longest_rise(b[1][j[np.argsort(a[1][i])]].tolist())
+    return 2 * ordered / (m + n)
 
 
 def _ordered(documents: DataFrame) -> DataFrame:

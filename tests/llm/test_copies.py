@@ -145,6 +145,16 @@ def test_fingerprints_follow_the_edit(spark, texts):
     assert syncmers.read(found[13].fingerprint)[0].tolist() == syncmers.syncmers(texts[13].encode())[0].tolist()
 
 
+def test_likeness_survives_scattered_edits_and_uneven_lengths():
+    anchors = lambda words: syncmers.syncmers(" ".join(words).encode())
+    base = invented(7, 2000, 5000)
+    edited = [w for i, w in enumerate(base) if i % 100] + ["more"]
+    assert syncmers.likeness(anchors(base), anchors(edited)) > 0.8
+    assert syncmers.likeness(anchors(base), anchors(base[::-1])) < 0.05
+    long = invented(8, 60_000, 5000)
+    assert syncmers.likeness(anchors(long[30_000:30_300]), anchors(long)) > 0
+
+
 def test_empty_tables_and_missing_ids(spark, texts):
     docs = frame(spark, texts)
     items = spark.createDataFrame([(1, "x y")], "item_id long, text string")

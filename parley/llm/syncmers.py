@@ -32,16 +32,21 @@ _LEAST_ID = -(1 << 63)
 Anchors = tuple[np.ndarray, np.ndarray]
 
 
-def syncmers(text: bytes) -> Anchors:
-    """Hashes (48 bits, ascending) and places of the text's anchors; a short text is one anchor."""
-    if len(text) < LONG:
-        whole = [xxhash.xxh3_64_intdigest(text) >> 16] if text else []
-        return np.array(whole, np.uint64), np.zeros(len(whole), np.int64)
+def _closed(text: bytes) -> Anchors:
+    """Hashes and places of all closed syncmers; texts of up to 38 bytes can have none."""
     short = mixed(np.ndarray(len(text) - SHORT + 1, "<u8", text, strides=(1,)).copy())
     inside = LONG - SHORT
     least = sliding(short, inside + 1)
     at = np.flatnonzero((least == short[:-inside]) | (least == short[inside:]))
-    hashes = mixed(short[at] + mixed(short[at + SHORT] + mixed(short[at + inside]))) >> np.uint64(16)
+    return mixed(short[at] + mixed(short[at + SHORT] + mixed(short[at + inside]))) >> np.uint64(16), at
+
+
+def syncmers(text: bytes) -> Anchors:
+    """Hashes (48 bits, ascending) and places of the text's anchors; a text without syncmers is one anchor."""
+    hashes, at = _closed(text) if len(text) >= LONG else (np.empty(0, np.uint64), np.empty(0, np.int64))
+    if not len(at):
+        whole = [xxhash.xxh3_64_intdigest(text) >> 16] if text else []
+        return np.array(whole, np.uint64), np.zeros(len(whole), np.int64)
     always = np.flatnonzero(hashes < ALWAYS_BELOW)
     values, first = np.unique(hashes[always], return_index=True)
     if len(values) >= ANCHORS:

@@ -155,6 +155,14 @@ def test_likeness_survives_scattered_edits_and_uneven_lengths():
     assert syncmers.likeness(anchors(long[30_000:30_300]), anchors(long)) > 0
 
 
+def test_short_texts_have_fingerprints_of_their_own():
+    for size in range(1, 45):
+        texts = ["".join(random.Random(100 * size + i).choices("abcdefgh ", k=size)).encode() for i in range(60)]
+        prints = [syncmers.syncmers(t) for t in texts]
+        assert all(len(p[0]) for p in prints)
+        assert all((syncmers.likeness(p, prints[0]) == 1) == (t == texts[0]) for t, p in zip(texts, prints, strict=True))
+
+
 def test_empty_tables_and_missing_ids(spark, texts):
     docs = frame(spark, texts)
     items = spark.createDataFrame([(1, "x y")], "item_id long, text string")

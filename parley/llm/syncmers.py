@@ -11,7 +11,7 @@ syncmers agree and follow each other in the same order.
 from __future__ import annotations
 
 import hashlib
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +27,9 @@ LONG, SHORT = 24, 8
 ANCHORS = 64
 #: Syncmers with hashes below this, a quarter of them, are anchors in texts of any length.
 ALWAYS_BELOW = 1 << 46
-_LEAST_ID = -(1 << 63)
+#: Rows sampled for each range that documents are dealt into.
+SAMPLED_PER_RANGE = 100
+_LAST_TURN = (1 << 63) - 1
 
 Anchors = tuple[np.ndarray, np.ndarray]
 
@@ -96,28 +98,33 @@ def likeness(a: Anchors, b: Anchors) -> float:
 
 
 def _ordered(documents: DataFrame) -> DataFrame:
-    """Documents by descending id, dealt into ranges that each end with the next range's first row."""
-    spark = documents.sparkSession
-    docs = documents.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(_LEAST_ID)).alias("rank"))
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = docs.agg(F.percentile_approx("rank", [i / ranges for i in range(1, ranges)] or [0.5], 10_000)).first()[0] or []
-    cuts = np.unique(np.array(cuts, np.int64))[::-1]
-
-    def range_of(ranks: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(-cuts.astype(float), -ranks.to_numpy().astype(float), side="right").astype(np.int32))
-
-    range_of.__annotations__ = {"ranks": pa.Array, "return": pa.Array}
-    dealt = docs.withColumn("part", F.arrow_udf(range_of, "int")("rank"))
-    heads = sorted((r.part, r.head) for r in dealt.groupBy("part").agg(F.max("rank").alias("head")).collect())
+    """Documents by descending id, dealt into ranges that each end with the next range's first row.
+
+    Rows that share an id, or have none, are ordered by a hash of their text, so that
+    several ranges can share them.
+    """
+    turn = F.coalesce(F.bitwise_not(F.col("doc_id").cast("long")), F.lit(_LAST_TURN))
+    docs = documents.select("doc_id", "text", turn.alias("turn"), F.xxhash64("text").alias("wording"))
+    ranges = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = sorted(tuple(r) for r in docs.select("turn", "wording").orderBy(F.rand(1)).limit(SAMPLED_PER_RANGE * ranges).collect())
+    cuts = sorted({sample[len(sample) * i // ranges] for i in range(1, ranges)}) if sample else []
+
+    def range_of(turns: pa.Array, wordings: pa.Array) -> pa.Array:
+        return pa.array([bisect_right(cuts, key) for key in zip(turns.to_pylist(), wordings.to_pylist(), strict=True)], pa.int32())
+
+    range_of.__annotations__ = {"turns": pa.Array, "wordings": pa.Array, "return": pa.Array}
+    dealt = docs.withColumn("part", F.arrow_udf(range_of, "int")("turn", "wording"))
+    heads = sorted((r.part, tuple(r.head)) for r in dealt.groupBy("part").agg(F.min(F.struct("turn", "wording")).alias("head")).collect())
     before = {head: heads[i - 1][0] for i, (_, head) in enumerate(heads)}
 
-    def parts(ranks: pa.Array, part: pa.Array) -> pa.Array:
-        return pa.array([[p, before[r]] if r in before else [p] for r, p in zip(ranks.to_pylist(), part.to_pylist(), strict=True)], pa.list_(pa.int32()))
+    def parts(turns: pa.Array, wordings: pa.Array, part: pa.Array) -> pa.Array:
+        rows = zip(turns.to_pylist(), wordings.to_pylist(), part.to_pylist(), strict=True)
+        return pa.array([[p, before[t, w]] if (t, w) in before else [p] for t, w, p in rows], pa.list_(pa.int32()))
 
-    parts.__annotations__ = {"ranks": pa.Array, "part": pa.Array, "return": pa.Array}
-    copies: Column = F.arrow_udf(parts, "array<int>")("rank", "part")
-    sent = dealt.select("doc_id", "text", "rank", F.posexplode(copies).alias("follows", "part"))
-    return sent.repartitionById(ranges, F.col("part")).sortWithinPartitions("part", "follows", F.desc("rank"), "text").drop("rank")
+    parts.__annotations__ = {"turns": pa.Array, "wordings": pa.Array, "part": pa.Array, "return": pa.Array}
+    copies: Column = F.arrow_udf(parts, "array<int>")("turn", "wording", "part")
+    sent = dealt.select("doc_id", "text", "turn", "wording", F.posexplode(copies).alias("follows", "part"))
+    return sent.repartitionById(ranges, F.col("part")).sortWithinPartitions("part", "follows", "turn", "wording", "text").drop("turn", "wording")
 
 
 def _fingerprinted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +155,8 @@ def fingerprints(documents: DataFrame) -> DataFrame:
     Columns: ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
     ``edited_fingerprint``, ``near_edited`` and ``near_next`` (likeness to the edited and
     to the next text). NULL texts count as empty, with an empty fingerprint; rows without
-    an id come last; rows that repeat an id follow each other by their text.
+    an id come last; rows that repeat an id follow each other by a hash of
+    their text.
     """
     schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     return _ordered(documents).select(F.col("doc_id").cast("long"), "text", "follows", "part").mapInArrow(_fingerprinted, schema)

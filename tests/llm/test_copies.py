@@ -163,6 +163,13 @@ def test_short_texts_have_fingerprints_of_their_own():
         assert all((syncmers.likeness(p, prints[0]) == 1) == (t == texts[0]) for t, p in zip(texts, prints, strict=True))
 
 
+def test_rows_without_ids_spread_over_ranges(spark):
+    rows = [(None if i % 2 else i, " ".join(invented(i, 30))) for i in range(800)]
+    dealt = syncmers._ordered(spark.createDataFrame(rows, "doc_id long, text string")).where("follows = 0 and doc_id is null")
+    sizes = [r["count"] for r in dealt.groupBy("part").count().collect()]
+    assert sum(sizes) == 400 and max(sizes) < 200
+
+
 def test_empty_tables_and_missing_ids(spark, texts):
     docs = frame(spark, texts)
     items = spark.createDataFrame([(1, "x y")], "item_id long, text string")

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.llm import (
+    chat_windows,
     decontamination,
     language,
+    periodic_runs,
     personal_data,
     pieces,
     quality,
@@ -94,3 +96,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train_toxicity(documents, labels.where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(documents, model).alias("score"))
     return scored.select("*", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """What a reader recovers of each conversation from its training windows, and their size."""
+    return chat_windows.read_back(chat_windows.chat_windows(conversations, pieces.model_path()))
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """How many runs each document has, the strongest one, and hashes of all runs and of the text without them."""
+    found = periodic_runs.collapse_runs(documents)
+    best = F.col("strongest")
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), *[best[name].cast("long").alias(name) for name in ("start", "length", "period")],
+        F.floor(best["length"].cast("long") * 1000 / best["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

@@ -3,7 +3,7 @@
 A record fits the chat schema when it is a JSON object whose known keys hold
 the right JSON types: strings (or null) for the text fields, JSON integers
 within the 32-bit range (or null) for ``duration`` and ``visits``, and an array
-of objects (or null) for ``messages``, whose ``type``, ``nickname`` and
+(or null) for ``messages``, of nulls and objects whose ``type``, ``nickname`` and
 ``body`` are strings and whose ``timestamp`` is a 64-bit JSON integer. A
 quoted number, a fraction or an out-of-range integer does not fit. Missing
 keys read as NULL and unknown keys are ignored.
@@ -61,7 +61,8 @@ def _is_object(value: Column) -> Column:
 
 
 def _message_ok(m: Column) -> Column:
-    return (
+    """A JSON null is a message that got lost; it keeps its place as NULL."""
+    return F.is_variant_null(m) | (
         _is_object(m)
         & _string_ok(F.variant_get(m, "$.type", "variant"))
         & _string_ok(F.variant_get(m, "$.nickname", "variant"))

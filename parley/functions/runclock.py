@@ -41,6 +41,12 @@ def date_literal(day: dt.date) -> Column:
     return F.to_date(F.lit(day.isoformat()))
 
 
+def on_days(day: Column, days: list[dt.date | None]) -> Column:
+    """Whether ``day`` is one of ``days``; None stands for undated rows."""
+    dated = F.coalesce(day.isin([date_literal(d) for d in days if d is not None]), F.lit(False))
+    return dated | day.isNull() if None in days else dated
+
+
 def utc_date(as_of: dt.datetime | str) -> dt.date:
     """Calendar date of the instant in UTC."""
     return as_utc(as_of).date()

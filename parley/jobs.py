@@ -288,15 +288,13 @@ LOAD_AS_OF = "2025-02-01T12:00:00+00:00"
 MANUAL_AS_OF = "2025-03-01T12:00:00+00:00"
 
 
-def new_table(spark: SparkSession, purpose: str, schema=None, partitioned: bool = True):
-    """A fresh external chat table in the scratch space, unique to this run."""
-
-
+def new_table(spark: SparkSession, purpose: str, schema=None, partitioned: bool = True, located: bool = True):
+    """A fresh chat table, unique to this run: in the scratch space, or in the SQL warehouse unless ``located``."""
     name = f"{TABLE_DATABASE}.{purpose}_{uuid.uuid4().hex[:12]}"
     return ChatTable(
         spark,
         name,
-        location=new_scratch_path(spark, f"table-{purpose}"),
+        location=new_scratch_path(spark, f"table-{purpose}") if located else None,
         schema=schema or STORED_CHAT,
         partition_column=PARTITION_COLUMN if partitioned else None,
     )
@@ -530,7 +528,7 @@ def unanswered_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_legacy_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the old message table next to the chat table, twice; the chats stay as they are."""
     chats = enriched_export(spark, data_dir)
-    table, legacy = new_table(spark, "chats"), new_table(spark, "old_messages", partitioned=False)
+    table, legacy = new_table(spark, "chats"), new_table(spark, "old_messages", partitioned=False, located=False)
     table.create()
     table.append(chats)
     legacy.overwrite_with_schema(messages.normalize_messages(chats, EXPORT_AS_OF).select(*MESSAGE_ROW.names))
@@ -567,9 +565,9 @@ def erase_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pull_account_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chat table that all replies to account-wide requests leave."""
+    """The chat table after all replies to account-wide requests have landed and been loaded."""
     table = new_table(spark, "accounts")
-    accounts.load_account_ranges(table, read_account_replies(spark, data_dir))
+    accounts.land_and_load(table, read_account_replies(spark, data_dir), new_scratch_path(spark, "landing"))
     return _stored(table.read())
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from parley.functions.runclock import date_literal
 from parley.plans.scratch import new_scratch_path, remove_own_path
-from parley.schemas import PARTITION_COLUMN, STORED_CHAT
+from parley.schemas import PARTITION_COLUMN, PROVENANCE, STORED_CHAT
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 #: Table property that names the staged copy of a replacement under way.
@@ -73,7 +73,11 @@ def read_location(spark: SparkSession, location: str, schema: T.StructType = STO
 
 
 class ChatTable:
-    """A partitioned Parquet chat table known to the catalog by a qualified name."""
+    """A partitioned Parquet chat table known to the catalog by a qualified name.
+
+    A table of chats also keeps which request stored each row (``PROVENANCE``);
+    :meth:`read` leaves that out unless asked for it.
+    """
 
     def __init__(
         self,
@@ -108,10 +112,11 @@ class ChatTable:
         if self.exists():
             self.finish_replacement()
             return False
+        columns = T.StructType(self.schema.fields + PROVENANCE.fields) if self.schema == STORED_CHAT else self.schema
         parts = f" PARTITIONED BY (`{self.partition_column}`)" if self.partition_column else ""
         where = f" LOCATION '{self.location}'" if self.location else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({_ddl(self.schema)}) USING parquet{parts}{where}"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({_ddl(columns)}) USING parquet{parts}{where}"
         )
         return True
 
@@ -124,7 +129,7 @@ class ChatTable:
             self.spark.catalog.recoverPartitions(self.name)
 
     def drop(self) -> None:
-        """Drop the table if it exists; a table with its own location keeps its files."""
+        """Drop the table if it exists, files included; a table with its own location keeps them."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
     def is_external(self) -> bool:
@@ -133,9 +138,21 @@ class ChatTable:
     def columns(self) -> list[str]:
         return self.spark.table(self.name).columns
 
-    def read(self) -> DataFrame:
+    def read(self, provenance: bool = False) -> DataFrame:
+        """The stored rows; with ``provenance`` also which request stored each."""
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        rows = self.spark.table(self.name)
+        return rows if provenance else rows.drop(*PROVENANCE.names)
+
+    def add_provenance(self) -> None:
+        """Give a table of chats that lacks them the columns that tell a row's request."""
+        present = set(self.columns())
+        self._add_columns([f for f in PROVENANCE.fields if f.name not in present])
+
+    def _stored_for(self, rows: DataFrame):
+        """The app whose requests may replace a row: the one asked for, else the row's own."""
+        own = rows[self.app_column]
+        return F.coalesce(rows["request_app_id"], own) if "request_app_id" in rows.columns else own
 
     def stored_days(self) -> list[dt.date]:
         """Dated partitions the catalog knows; metadata only, no data is read."""
@@ -292,14 +309,13 @@ class ChatTable:
         if not partial:
             self._write_days(self._aligned(rows), days, stored)
             return
-        existing = self.read().where(F.col(self.partition_column).isin(partial))
-        same_slice = (existing[self.app_column] == slices["app_id"]) & (
-            existing[self.partition_column] == slices["request_day"]
-        )
+        existing = self.read(provenance=True).where(F.col(self.partition_column).isin(partial))
+        existing = existing.withColumn("_app", self._stored_for(existing))
+        same_slice = (existing["_app"] == slices["app_id"]) & (existing[self.partition_column] == slices["request_day"])
         # Reading only the app and day columns tells whether any stored row
         # survives; when none does (a rerun, or a load of every app), the days
         # are overwritten with the new rows without reading the old ones.
-        survivors = existing.select(self.app_column, self.partition_column).join(slices, same_slice, "left_anti")
+        survivors = existing.select("_app", self.partition_column).join(slices, same_slice, "left_anti")
         if survivors.isEmpty():
             self._write_days(self._aligned(rows), days, stored)
             return
@@ -436,7 +452,7 @@ class ChatTable:
         days = sorted(d for d in crowded if d is not None)
         cols, day = self.columns(), F.col(self.partition_column)
         in_crowded = day.isin([date_literal(d) for d in days]) if days else F.lit(False)
-        rows = self.read().where(in_crowded | day.isNull() if None in crowded else in_crowded)
+        rows = self.read(provenance=True).where(in_crowded | day.isNull() if None in crowded else in_crowded)
         # Spread each day over as many write tasks as it needs files.
         wanted = F.lit(crowded.get(None, 1))
         if days:

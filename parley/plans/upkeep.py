@@ -9,18 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parley.functions.runclock import date_literal
+from parley.functions.runclock import on_days
 from parley.operators.messages import normalize_messages
 from parley.plans.scratch import new_scratch_path
 from parley.plans.table import ChatTable
 from parley.schemas import MESSAGE_ROW
 
 
-def _on_days(day: Column, days: list) -> Column:
-    dated = day.isin([date_literal(d) for d in days if d is not None])
-    return F.coalesce(dated, F.lit(False)) | day.isNull() if None in days else dated
-
-
 def deduplicate(table: ChatTable) -> int:
     """Keep the longest version of each chat id, over all days; the number of rows removed.
 
@@ -29,7 +24,7 @@ def deduplicate(table: ChatTable) -> int:
     fills much of the table costs one row per task.
     """
     table.finish_replacement()
-    rows, day = table.read(), F.col(table.partition_column)
+    rows, day = table.read(provenance=True), F.col(table.partition_column)
     copies = rows.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
     repeated = copies.select("id")
     touched = rows.select("id", day).join(repeated, "id", "left_semi").select(day).distinct()
@@ -38,7 +33,7 @@ def deduplicate(table: ChatTable) -> int:
         return 0
     removed = copies.agg(F.sum(F.col("copies") - 1)).first()[0]
     cols = table.columns()
-    affected = rows.where(_on_days(day, days))
+    affected = rows.where(on_days(day, days))
     versions = affected.join(repeated, "id", "left_semi").select(*cols)
     # A struct around the duration orders NULL below every number.
     longest = versions.groupBy("id").agg(F.max_by(F.struct(*cols), F.struct("duration")).alias("chat")).select("chat.*")
@@ -61,7 +56,7 @@ def erase_visitors(table: ChatTable, requests: DataFrame, message_table: ChatTab
     table.finish_replacement()
     spark, day = table.spark, F.col(table.partition_column)
     asked = requests.select("request_id", "visitor_id", _plain_email(F.col("email")).alias("email")).distinct()
-    rows = table.read().withColumn("_email", _plain_email(F.col("visitorEmail")))
+    rows = table.read(provenance=True).withColumn("_email", _plain_email(F.col("visitorEmail")))
     visitors = rows.groupBy("visitorId", "_email", day).agg(F.count(F.lit(1)).alias("chats"))
     by_id = visitors.join(asked, F.col("visitorId") == F.col("visitor_id"))
     by_email = visitors.join(asked, F.col("_email") == F.col("email"))
@@ -75,9 +70,9 @@ def erase_visitors(table: ChatTable, requests: DataFrame, message_table: ChatTab
     if days:
         ids = asked.select(F.col("visitor_id").alias("visitorId")).distinct()
         emails = asked.select(F.col("email").alias("_email")).distinct()
-        kept = rows.where(_on_days(day, days)).join(ids, "visitorId", "left_anti").join(emails, "_email", "left_anti")
+        kept = rows.where(on_days(day, days)).join(ids, "visitorId", "left_anti").join(emails, "_email", "left_anti")
         table.replace_days(kept.select(*table.columns()), days)
         if message_table is not None:
-            left = table.read().where(_on_days(day, days))
+            left = table.read().where(on_days(day, days))
             message_table.replace_days(normalize_messages(left, as_of).select(*MESSAGE_ROW.names), days)
     return counts

@@ -57,6 +57,17 @@ STORED_CHAT = T.StructType(list(RAW_CHAT.fields) + list(DERIVED.fields))
 STORED_COLUMNS = [f.name for f in STORED_CHAT.fields]
 PARTITION_COLUMN = "chat_date"
 
+# Which request stored a chat: the app it asked for (NULL: every app), the account
+# whose credentials it used, and the landed reply. The chat table keeps these next to
+# the chat, whose own appId and accountId stay as sent, and its readers don't see them.
+PROVENANCE = T.StructType(
+    [
+        T.StructField("request_app_id", T.StringType()),
+        T.StructField("request_account_id", T.StringType()),
+        T.StructField("request_response_id", T.LongType()),
+    ]
+)
+
 MESSAGE_ROW = T.StructType(
     [
         T.StructField("chat_id", T.StringType()),

@@ -16,6 +16,9 @@ callable ``(url, params, headers, timeout) -> (status, body)``; the default
 uses the standard library's HTTP client. Credentials arrive in the
 ``authorization`` option from the caller and are never stored.
 
+``chat_api_accounts`` asks for every app of an account and a range of days instead
+(see :func:`fetch_account_ranges`).
+
 Executors must be able to import this package (ship it with ``--py-files``
 or install it on the cluster).
 """
@@ -29,7 +32,7 @@ from collections.abc import Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from parley.schemas import DEFAULT_ZONE, REPLIES
+from parley.schemas import ACCOUNT_REPLIES, DEFAULT_ZONE, REPLIES
 
 
 def http_transport(url: str, params: dict, headers: dict, timeout: float) -> tuple[int, str]:
@@ -46,6 +49,24 @@ def http_transport(url: str, params: dict, headers: dict, timeout: float) -> tup
         return err.code, err.read().decode("utf-8", errors="replace")
 
 
+def _request(opts: dict, first: dt.date, last: dt.date, app_id: str | None = None, authorization: str | None = None) -> tuple:
+    """Status, transport error and body of one request for the days from ``first`` to ``last``."""
+    params = {"date_from": first.isoformat(), "date_to": last.isoformat(), "timezone": opts.get("time_zone") or DEFAULT_ZONE}
+    if app_id:
+        params["app_id"] = app_id
+    if opts.get("visitor_id"):
+        params["visitor_id"] = opts["visitor_id"]
+    headers = {"Content-Type": "application/json"}
+    if authorization:
+        headers["Authorization"] = authorization
+    transport = _resolve(opts.get("transport", "parley.sources.chat_api:http_transport"))
+    try:
+        status, body = transport(opts.get("base_url", ""), params, headers, float(opts.get("timeout_seconds", "60")))
+        return status, None, body
+    except Exception as exc:  # the failure is data: it becomes an error row downstream
+        return None, f"{type(exc).__name__}: {exc}", None
+
+
 def _resolve(path: str):
     module, _, name = path.partition(":")
     return getattr(importlib.import_module(module), name)
@@ -76,23 +97,7 @@ class ChatApiReader(DataSourceReader):
 
     def read(self, partition: DayRequest) -> Iterator[tuple]:
         opts = self.options
-        zone = opts.get("time_zone") or DEFAULT_ZONE
-        params = {"date_from": partition.day.isoformat(), "date_to": partition.day.isoformat(), "timezone": zone}
-        if partition.app_id:
-            params["app_id"] = partition.app_id
-        if opts.get("visitor_id"):
-            params["visitor_id"] = opts["visitor_id"]
-        headers = {"Content-Type": "application/json"}
-        if opts.get("authorization"):
-            headers["Authorization"] = opts["authorization"]
-        transport = _resolve(opts.get("transport", "parley.sources.chat_api:http_transport"))
-        status, body, error = None, None, None
-        try:
-            status, body = transport(
-                opts.get("base_url", ""), params, headers, float(opts.get("timeout_seconds", "60"))
-            )
-        except Exception as exc:  # the failure is data: it becomes an error row downstream
-            error = f"{type(exc).__name__}: {exc}"
+        status, error, body = _request(opts, partition.day, partition.day, partition.app_id, opts.get("authorization"))
         yield (
             uuid.uuid4().int >> 65,
             partition.app_id,
@@ -120,6 +125,71 @@ class ChatApiDataSource(DataSource):
         return ChatApiReader(self.options)
 
 
+class AccountRequests(InputPartition):
+    """Requests that one task sends in turn: (account, first day, last day) each."""
+
+    def __init__(self, requests: list[tuple[str, dt.date, dt.date]]):
+        super().__init__(len(requests))
+        self.requests = requests
+
+
+class AccountRangeReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.options = options
+        first, last = (dt.date.fromisoformat(options[k]) for k in ("date_from", "date_to"))
+        step = dt.timedelta(days=int(options.get("days_per_request", "31")))
+        starts = [first]
+        while starts[-1] + step <= last:
+            starts.append(starts[-1] + step)
+        accounts = [a.strip() for a in options["account_ids"].split(",") if a.strip()]
+        ranges = [(start, min(start + step - dt.timedelta(days=1), last)) for start in starts if start <= last]
+        self.requests = [(account, *days) for days in ranges for account in accounts]
+
+    def partitions(self) -> list[AccountRequests]:
+        """As many tasks as requests may run at once; each sends its share one after another."""
+        at_once = int(self.options.get("simultaneous_requests", "8"))
+        return [AccountRequests(self.requests[i::at_once]) for i in range(min(at_once, len(self.requests)))]
+
+    def read(self, partition: AccountRequests) -> Iterator[tuple]:
+        opts = self.options
+        credentials = _resolve(opts["credentials"]) if opts.get("credentials") else lambda account: opts.get("authorization")
+        for account, first, last in partition.requests:
+            status, error, body = _request(opts, first, last, authorization=credentials(account))
+            fetched_at = dt.datetime.now(dt.timezone.utc)
+            yield uuid.uuid4().int >> 65, account, opts.get("mode", "manual"), first, last, fetched_at, status, error, body
+
+
+class AccountRangeDataSource(DataSource):
+    """``chat_api_accounts``: one landed-reply row per account and range of days."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "chat_api_accounts"
+
+    def schema(self):
+        return ACCOUNT_REPLIES
+
+    def reader(self, schema) -> AccountRangeReader:
+        return AccountRangeReader(self.options)
+
+
+def fetch_account_ranges(spark, account_ids: list[str], date_from: dt.date, date_to: dt.date, **options):
+    """Plan requests for every app of whole accounts; every evaluation calls the endpoint again.
+
+    ``simultaneous_requests`` (8) limits how many run at once, ``days_per_request`` (31)
+    how many days each asks for. ``credentials`` is a ``module:function`` path to a
+    callable from account id to its ``Authorization`` header; other options are those of
+    ``chat_api``.
+    """
+    spark.dataSource.register(AccountRangeDataSource)
+    reader = spark.read.format("chat_api_accounts").option("account_ids", ",".join(account_ids))
+    days = {"date_from": date_from.isoformat(), "date_to": date_to.isoformat()}
+    for key, value in (options | days).items():
+        if value is not None:
+            reader = reader.option(key, value)
+    return reader.load()
+
+
 def fetch_replies(spark, date_from: dt.date, date_to: dt.date, **options):
     """Plan a parallel fetch of a day range; every evaluation calls the endpoint again.
 

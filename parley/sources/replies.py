@@ -28,7 +28,7 @@ from parley.functions import jsontyping as jt
 from parley.functions.clock import utc_clock
 from parley.functions.runclock import date_literal
 from parley.operators.enrich import enrich_chats
-from parley.schemas import RAW_COLUMNS, STORED_CHAT
+from parley.schemas import RAW_COLUMNS, STORED_CHAT, STORED_COLUMNS
 
 ENVELOPE = "struct<apiStatus:string,apiStatusMessage:string,chats:array<variant>,_unparsed:string>"
 STRICT = {
@@ -305,14 +305,23 @@ REQUEST_KEYS = ("response_id", "app_id", "request_day", "chat_index")
 
 
 def enrich_batch(chats: DataFrame, as_of) -> DataFrame:
-    """Enrich typed chats, keeping the request keys in front of the 22 stored columns.
+    """Enrich typed chats, keeping the request keys in front of the 22 stored columns."""
+    return enrich_chats(chats, as_of, keep=REQUEST_KEYS)
 
-    A reply to one app's request holds that app's chats, also where a chat lacks its
-    ``appId`` or names another; they are stored under the requested app, where the
-    next load of the same request finds and replaces them.
+
+def table_rows(records: DataFrame) -> DataFrame:
+    """Accepted records as rows of the chat table, which tell the request that stored them.
+
+    A chat may lack its ``appId`` or name another than its reply was asked for. It
+    stays as sent; the next load of the same request still finds and replaces it.
     """
-    of_request = chats.withColumn("appId", F.coalesce("app_id", "appId"))
-    return enrich_chats(of_request, as_of, keep=REQUEST_KEYS)
+    account = F.col("account_id") if "account_id" in records.columns else F.lit(None).cast("string")
+    return records.select(
+        *STORED_COLUMNS,
+        F.col("app_id").alias("request_app_id"),
+        account.alias("request_account_id"),
+        F.col("response_id").alias("request_response_id"),
+    )
 
 
 def enriched_records(parsed: DataFrame, chosen_ids: DataFrame, as_of) -> DataFrame:
@@ -329,8 +338,7 @@ def enriched_records(parsed: DataFrame, chosen_ids: DataFrame, as_of) -> DataFra
     )
     misfit_keys = ("misfit_id", "field", "reason")
     chats = typed.select(*REQUEST_KEYS, *misfit_keys, *[F.col("chat")[c].alias(c) for c in RAW_COLUMNS])
-    of_request = chats.withColumn("appId", F.coalesce("app_id", "appId"))
-    return enrich_chats(of_request, as_of, keep=(*REQUEST_KEYS, *misfit_keys))
+    return enrich_chats(chats, as_of, keep=(*REQUEST_KEYS, *misfit_keys))
 
 
 def stray_chats(chats_enriched: DataFrame) -> DataFrame:

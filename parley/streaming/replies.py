@@ -24,7 +24,7 @@ from parley.functions.runclock import as_utc
 from parley.operators.messages import normalize_messages
 from parley.plans.scratch import new_scratch_path, remove_own_path
 from parley.plans.table import ChatTable
-from parley.schemas import MESSAGE_ROW, REPLIES, STORED_COLUMNS
+from parley.schemas import MESSAGE_ROW, REPLIES
 from parley.sources import replies as rp
 from parley.streaming.common import run_available
 
@@ -106,7 +106,7 @@ class ReplyIngest:
                 staged = records.where(F.col("reason").isNull())
                 rejects = f"{self.state_dir}/rejects/batch_id={batch_id}"
                 rp.stray_chats(staged).write.mode("overwrite").parquet(rejects)
-                fitting = staged.where(F.col("chat_date") == F.col("request_day")).select(*STORED_COLUMNS)
+                fitting = rp.table_rows(staged.where(F.col("chat_date") == F.col("request_day")))
                 self.table.replace_app_days(fitting, todo.select("app_id", "request_day"), days)
             finally:
                 remove_own_path(spark, staged_path)
@@ -126,6 +126,7 @@ def ingest_replies(
 ) -> ReplyIngest:
     """Apply every reply landed so far to ``table``; rerun to resume after a stop."""
     table.create()
+    table.add_provenance()
     if message_table is not None:
         message_table.create()
     handler = ReplyIngest(table, state_dir, message_table)

@@ -5,6 +5,7 @@ Every chat it returns is made up for the tests.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 
@@ -21,3 +22,19 @@ def serve(url, params, headers, timeout):
         for i in range(2)
     ]
     return 200, json.dumps({"apiStatus": "Success", "apiStatusMessage": "OK", "chats": chats})
+
+
+def key_of(account: str) -> str:
+    """A made-up credential."""
+    return f"key of {account}"
+
+
+def serve_account(url, params, headers, timeout):
+    """One chat a day for every account but one, whose key isn't accepted."""
+    account = headers["Authorization"].removeprefix("key of ")
+    if account == "acc-down":
+        return 401, "no such key"
+    first, last = (dt.date.fromisoformat(params[k]) for k in ("date_from", "date_to"))
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    chats = [{"id": f"{account}-{day}", "appId": "app-1", "startDate": f"{day} 01:15:00 PM", "messages": [None]} for day in days]
+    return 200, json.dumps({"apiStatus": "Success", "chats": chats})

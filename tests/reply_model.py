@@ -58,7 +58,8 @@ def misfit(record):
             ok = _is_int(v, 32)
         elif name == "messages":
             ok = isinstance(v, list) and all(
-                isinstance(m, dict)
+                m is None
+                or isinstance(m, dict)
                 and all(m.get(f) is None or isinstance(m.get(f), str) for f in ("type", "nickname", "body"))
                 and (m.get("timestamp") is None or _is_int(m.get("timestamp"), 64))
                 for m in v
@@ -74,7 +75,7 @@ def typed(record: dict) -> dict:
     out = {name: record.get(name) for name, _ in RAW_FIELD_TYPES}
     if out["messages"] is not None:
         out["messages"] = [
-            {k: m.get(k) for k in ("type", "nickname", "timestamp", "body")} for m in out["messages"]
+            m and {k: m.get(k) for k in ("type", "nickname", "timestamp", "body")} for m in out["messages"]
         ]
     return out
 

@@ -21,7 +21,7 @@ CASES = [
     ({"id": 12, "appId": 3}, False, "id"),
     ({"id": "h", "appId": 3, "duration": "x"}, False, "appId"),
     ({"id": "i", "messages": [GOOD_MESSAGE, {"type": "agent"}]}, True, None),
-    ({"id": "j", "messages": [GOOD_MESSAGE, None]}, False, "messages"),
+    ({"id": "j", "messages": [GOOD_MESSAGE, None]}, True, None),
     ({"id": "k", "messages": {"type": "agent"}}, False, "messages"),
     ({"id": "l", "messages": [{"timestamp": 1e3}]}, False, "messages"),
     ({"id": "m", "messages": [{"body": 5}]}, False, "messages"),
@@ -48,6 +48,7 @@ def test_each_record_is_typed_alone(spark):
     typed = {r["id"]: r for r in rp.typed_records(checked).collect()}
     assert typed["p"]["visitorName"] == "Zoë 😀" and typed["p"]["startDate"] == "2024-01-15 02:30:00 PM"
     assert typed["i"]["messages"][1].asDict() == {"type": "agent", "nickname": None, "timestamp": None, "body": None}
+    assert typed["j"]["messages"][1] is None and len(typed["j"]["messages"]) == 2
     assert typed["o"]["messages"] == [] and typed["g"]["messages"] is None
     rejected = {r["chat_index"]: r["chat_id"] for r in rp.rejected_records(checked).collect()}
     assert rejected[2] == "b" and rejected[8] is None and rejected[18] is None

@@ -49,10 +49,18 @@ class Convolution:
         values = np.exp(values - values.max(axis=1, keepdims=True))
         return values / values.sum(axis=1, keepdims=True)
 
+    def greatest(self, sequences: list[np.ndarray]) -> np.ndarray:
+        """Each filter's greatest response in each sequence."""
+        flat, starts = self.padded(sequences)
+        return np.maximum.reduceat(self._responses(flat)[1], starts, axis=0)
+
+    def chances(self, greatest: np.ndarray) -> np.ndarray:
+        """The chance of each class, from the greatest responses."""
+        return self._chances(np.maximum(greatest + self.shift, 0))
+
     def predict(self, flat: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The chance of each class for each sequence of :meth:`padded`."""
-        greatest = np.maximum.reduceat(self._responses(flat)[1], starts, axis=0)
-        return self._chances(np.maximum(greatest + self.shift, 0))
+        return self.chances(np.maximum.reduceat(self._responses(flat)[1], starts, axis=0))
 
     def train(self, sequences: list[np.ndarray], labels: np.ndarray, passes: int, batch_tokens: int = 30_000, seed: int = 7) -> None:
         """Stochastic descent with a step size of its own for every weight."""

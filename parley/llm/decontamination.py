@@ -106,7 +106,7 @@ class PassageIndex:
                         hit[s + length] -= 1
                         found.add(p)
         items = {i for p in found for i in self.owners[self.begins[p] : self.begins[p + 1]].tolist()}
-        return len(words), np.flatnonzero(np.cumsum(hit)).tolist(), sorted(self.item_ids[i] for i in items)
+        return len(words), np.flatnonzero(np.cumsum(hit)).tolist(), sorted(self.item_ids[i] for i in items if self.item_ids[i] is not None)
 
 
 def _shingle_totals(texts: DataFrame, index: PassageIndex) -> np.ndarray:
@@ -129,7 +129,7 @@ def _shingle_totals(texts: DataFrame, index: PassageIndex) -> np.ndarray:
 
 def passage_indexes(items: DataFrame, texts: DataFrame, passage_words: int = PASSAGE_WORDS) -> Iterator[PassageIndex]:
     """One finished index per block of items; ``items`` has ``item_id`` and ``text``."""
-    items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where("item_id is not null and text is not null")
+    items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(chars / BLOCK_CHARS))
     for block in range(blocks):
@@ -146,7 +146,8 @@ def benchmark_matches(documents: DataFrame, items: DataFrame, passage_words: int
     ``text``; other columns are ignored. One row per document row: ``doc_id``,
     ``n_words``, ``n_hit`` (words inside any passage), ``item_ids`` (sorted as
     strings) and ``contaminated``. A NULL or empty text has no words and no hits,
-    items without an id or without words match nothing, and rows that repeat give
+    items without words match nothing, items without an id count as hits but can't be
+    listed, and rows that repeat give
     the same answer each.
     """
     spark = documents.sparkSession

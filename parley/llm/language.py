@@ -24,9 +24,14 @@ TRAINING_ROWS, TRAINING_WINDOWS, PASSES = 5_000, 3, 4
 #: Windows that pass through the network together.
 TOGETHER = 512
 UNKNOWN = "und"
+#: Letters, and some signs that count as parts of words, such as one half.
 _LETTER = re.compile(r"[^\W\d_]")
 
 
+def _has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in _LETTER.finditer(text))
+
+
 def _windows(text: bytes) -> list[np.ndarray]:
     """The text's bytes, counted from 1, in windows; the last may be shorter."""
     values = np.frombuffer(text, np.uint8).astype(np.int64) + 1
@@ -60,7 +65,7 @@ class LanguageModel:
             owners.clear()
             windows.clear()
 
-        spoken = [i for i, text in enumerate(texts) if _LETTER.search(text)]
+        spoken = [i for i, text in enumerate(texts) if _has_letter(text)]
         for i in spoken:
             for window in _windows(texts[i].encode()):
                 owners.append(i)

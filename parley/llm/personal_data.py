@@ -26,7 +26,21 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Words that announce an account or identity number.
 ACCOUNT_WORDS = ("iban", "account", "acct", "konto", "cuenta", "compte", "passport", "ssn")
-_ACCOUNT = re.compile(r"(?:\x20?(?:number|no|nr|id)\b\.?)?\x20?[:=#]?\x20?([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{1,4}){3,8}(?![A-Za-z0-9])|[0-9](?:[\x20-]?[0-9]){5,33})", re.IGNORECASE | re.ASCII)
+#: Length of an IBAN in each country that issues them.
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BR": 29, "BY": 28, "CH": 21,
+    "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "DO": 28, "EE": 20, "EG": 29, "ES": 24, "FI": 18, "FO": 18, "FR": 27,
+    "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IQ": 23, "IS": 26,
+    "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20, "LV": 21, "LY": 25, "MC": 27,
+    "MD": 24, "ME": 22, "MK": 19, "MR": 27, "MT": 31, "MU": 30, "NL": 18, "NO": 15, "PK": 24, "PL": 28, "PS": 29, "PT": 25,
+    "QA": 29, "RO": 24, "RS": 22, "SA": 24, "SC": 31, "SD": 18, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "ST": 25, "SV": 28,
+    "TL": 23, "TN": 24, "TR": 26, "UA": 29, "VA": 22, "VG": 24, "XK": 20,
+}
+#: What may stand between the word and its number; without a marker, plain digits may be anything.
+_MARKER = re.compile(r"(?:\x20?(?:number|no|nr|id)\b\.?)?\x20?[:=#]?\x20?", re.IGNORECASE | re.ASCII)
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}", re.IGNORECASE | re.ASCII)
+_NUMBER = re.compile(r"[0-9](?:[\x20-]?[0-9]){7,33}(?![0-9])")
+_DATE = re.compile(r"(?:19|20)[0-9]{2}([\x20-]?)[01][0-9]\1[0-3][0-9]$")
 _LOGIN = re.compile(r"[^\s/@:]+:[^\s/@]+@[^\s/]+\S*")
 _SCHEME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+.-")
 
@@ -45,10 +59,23 @@ def passes_luhn(digits: str) -> bool:
     return (doubled + sum(map(int, digits[::-2]))) % 10 == 0
 
 
-def is_iban(value: str) -> bool:
-    """Whether letters and digits give remainder 1 by 97, as account numbers with check digits do."""
-    plain = value.replace(" ", "").upper()
-    return 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+def _account(text: str, at: int) -> tuple[int, int] | None:
+    """Where the account number is that the word before ``at`` announces.
+
+    An IBAN is as long as its country says, and its check digits must fit. Other numbers
+    need a marker, such as a colon or "no.", and eight digits that are no date.
+    """
+    marker = _MARKER.match(text, at)
+    begin = marker.end()
+    if found := _IBAN.match(text, begin):
+        places = [i for i in range(begin, found.end()) if text[i] != " "][: IBAN_LENGTHS.get(text[begin : begin + 2].upper(), 0)]
+        plain = "".join(text[i] for i in places).upper()
+        whole = len(plain) == IBAN_LENGTHS.get(plain[:2]) and not text[places[-1] + 1 : places[-1] + 2].isalnum()
+        if whole and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1:
+            return begin, places[-1] + 1
+    if marker[0].strip() and (found := _NUMBER.match(text, begin)) and not _DATE.match(found[0]):
+        return found.span()
+    return None
 
 
 def _is_ip(value: str) -> bool:
@@ -92,9 +119,8 @@ def find_personal_data(text: str) -> list[tuple[str, int, int]]:
             if start < end - 2 and found:
                 url = found.end()
                 spans.append(("login_url", start, url))
-        elif found := _ACCOUNT.match(text, end + 1):
-            if found[1][0].isdigit() or is_iban(found[1]):
-                spans.append(("account", *found.span(1)))
+        elif found := _account(text, end + 1):
+            spans.append(("account", *found))
     return sorted(set(spans), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

@@ -105,10 +105,10 @@ def train_quality(documents: DataFrame, labels: DataFrame) -> BoostedTrees:
     """Grow trees on the labelled documents given.
 
     ``documents`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
-    ``quality`` (1 good, 0 bad; rows with NULLs teach nothing). At most about
+    ``quality`` (1 good, 0 bad; rows with NULLs teach nothing, and of several labels 0 counts). At most about
     ``TRAINING_ROWS`` rows are used. Without labels every text scores one half.
     """
-    chosen = bounded_sample(labels.select("doc_id", "quality").dropna().dropDuplicates(["doc_id"]), "doc_id", TRAINING_ROWS)
+    chosen = bounded_sample(labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.min("quality").alias("quality")), "doc_id", TRAINING_ROWS)
     describe = per_batch(lambda texts: [[statistics(t) for t in texts]], "values array<double>", raw=True)
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", describe("text")["values"].alias("values")).collect()
     rows.sort(key=lambda r: (r.values, r.quality))

@@ -3,7 +3,7 @@ values that would be hard to guess.
 
 The first three kinds follow fixed patterns. The fourth looks at the value next to a
 credential word (``pwd:``, ``passphrase =`` and the like) and works out how many
-guesses an attacker needs: dynamic programming cuts the value into known words,
+guesses an attacker needs: dynamic programming cuts the value into words of the corpus,
 dates, repeats, keyboard walks and characters to try by brute force, at the least
 total cost. Cheap values, such as ``changeme`` or ``qwerty123``, are placeholders
 rather than secrets and are left alone.
@@ -12,14 +12,17 @@ rather than secrets and are left alone.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from math import log10
 
 import ahocorasick
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parley.llm.texts import ascii_lower, listed, per_text
+from parley.llm.texts import alphanumeric_words, ascii_lower, listed, per_text
 
 KINDS = ("assign", "access", "hex", "guess")
 #: Powers of ten of guesses from which a value counts as a secret.
@@ -39,36 +42,70 @@ COMMON_WORDS = (
     "test", "user", "pass", "root", "guest", "default", "dragon", "monkey", "football", "baseball",
     "sunshine", "princess", "shadow", "summer", "winter", "spring", "autumn", "love", "money", "access",
     "token", "none", "null", "true", "false", "your", "here", "placeholder", "redacted", "xxxx",
-)  # fmt: off
-_RANK = {w: log10(i + 2) for i, w in enumerate(COMMON_WORDS)}
-_LONGEST_WORD = max(map(len, COMMON_WORDS))
+)
+#: Words learnt from the documents, at most, and in how many documents each must stand.
+KNOWN_WORDS, LEAST_DOCUMENTS = 50_000, 3
+WORD_SIZES = range(3, 21)
+#: Distinct words that a task counts before it sends them on.
+COUNTED_TOGETHER = 500_000
 _PLAIN_LETTERS = str.maketrans("@4301$5", "aaeolss")
 #: Rows of a keyboard, digits and the alphabet, along which keys are typed in order.
 _WALKS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz")
 _NEXT_KEY = {a + b for walk in _WALKS for row in (walk, walk[::-1]) for a, b in zip(row, row[1:], strict=False)}
+_DIGIT = re.compile(rb"[0-9]")
 _DATE = re.compile(r"(?:19|20)\d\d[-/.]?(?:(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01]))?", re.ASCII)
-_REPEAT = re.compile(r"(.{1,4}?)\1+", re.DOTALL)
 
 
-def log_guesses(value: str) -> float:
+class Dictionary:
+    """Words by how soon a guesser tries them: the common ones first, then ``words`` in order."""
+
+    def __init__(self, words: Iterable[str] = ()) -> None:
+        self.words = ahocorasick.Automaton()
+        for rank, word in enumerate(dict.fromkeys([*COMMON_WORDS, *words])):
+            self.words.add_word(word, (len(word), log10(rank + 2)))
+        self.words.make_automaton()
+
+    def spans(self, text: str) -> Iterator[tuple[int, int, float]]:
+        """Start, end and cost of every word in ``text``."""
+        for last, (size, cost) in self.words.iter(text):
+            yield last + 1 - size, last + 1, cost
+
+
+@lru_cache(maxsize=1)
+def common_words() -> Dictionary:
+    return Dictionary()
+
+
+def _repeats(value: str) -> list[tuple[int, int]]:
+    """For each place, how long the shortest unit is that repeats from there on, and where it ends; 0 if none."""
+    n = len(value)
+    found = [(0, 0)] * n
+    for unit in (4, 3, 2, 1):
+        same = 0
+        for i in range(n - unit - 1, -1, -1):
+            same = same + 1 if value[i] == value[i + unit] else 0
+            if same >= unit and same + unit > 2:
+                found[i] = (unit, i + unit + same // unit * unit)
+    return found
+
+
+def log_guesses(value: str, dictionary: Dictionary | None = None) -> float:
     """The power of ten of guesses for ``value`` in its cheapest segmentation; 0 if empty."""
     lower = ascii_lower(value)
-    spelt = lower.translate(_PLAIN_LETTERS)
-    n = len(value)
+    spelt, n = lower.translate(_PLAIN_LETTERS), len(value)
+    words: dict[int, list[tuple[int, float]]] = {}
+    for text, extra in ((lower, 0.0), *([(spelt, log10(2))] if spelt != lower else [])):
+        for start, end, cost in (dictionary or common_words()).spans(text):
+            words.setdefault(start, []).append((end, cost + extra + (value[start:end] != text[start:end]) * log10(2)))
     best = [0.0, *[float("inf")] * n]
-    walk_end = 0
+    walk_end, repeats = 0, _repeats(value)
     for i in range(n):
-        spans = [(i + 1, 1.0)]  # one character by brute force
-        for size in range(3, min(_LONGEST_WORD, n - i) + 1):
-            word = lower[i : i + size]
-            cost = _RANK.get(word, _RANK.get(spelt[i : i + size], 99.0) + log10(2))
-            if cost < 99:
-                spans.append((i + size, cost + (value[i : i + size] != word) * log10(2)))
+        spans = [(i + 1, 1.0), *words.get(i, ())]  # one character by brute force, or a word
         if date := _DATE.match(value, i):
             spans.append((date.end(), 4.6 if date.end() - i > 5 else 2.1))
-        if (repeat := _REPEAT.match(value, i)) and repeat.end() - i > 2:
-            unit = len(repeat[1])
-            spans.append((repeat.end(), unit + log10((repeat.end() - i) / unit)))
+        unit, end = repeats[i]
+        if unit:
+            spans.append((end, unit + log10((end - i) / unit)))
         if walk_end <= i:
             walk_end = i + 1
             while walk_end < n and lower[walk_end - 1 : walk_end + 1] in _NEXT_KEY:
@@ -80,6 +117,33 @@ def log_guesses(value: str) -> float:
     return best[n]
 
 
+def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts: Counter = Counter()
+
+    def sent() -> pa.RecordBatch:
+        words = pa.array(list(counts), pa.binary()).cast(pa.string())
+        return pa.RecordBatch.from_arrays([words, pa.array(counts.values(), pa.int64())], names=["word", "n"])
+
+    for batch in batches:
+        for text in batch.column(0).cast(pa.binary()):
+            counts.update({w for w in alphanumeric_words(text.as_py() or b"") if len(w) in WORD_SIZES and not _DIGIT.search(w)})
+            if len(counts) > COUNTED_TOGETHER:
+                yield sent()
+                counts.clear()
+    yield sent()
+
+
+def learn_words(documents: DataFrame) -> Dictionary:
+    """The words that stand in most documents, which a guesser would try; at most ``KNOWN_WORDS``.
+
+    Words with digits, and those of fewer than three documents, are left out: they may be
+    secrets themselves.
+    """
+    counts = documents.select("text").mapInArrow(_document_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    common = counts.where(F.col("n") >= LEAST_DOCUMENTS).orderBy(F.desc("n"), "word").limit(KNOWN_WORDS)
+    return Dictionary(row.word for row in common.collect())
+
+
 @lru_cache(maxsize=1)
 def _cues() -> ahocorasick.Automaton:
     cues = ahocorasick.Automaton()
@@ -89,7 +153,7 @@ def _cues() -> ahocorasick.Automaton:
     return cues
 
 
-def find_secrets(text: str) -> list[tuple[str, int, int]]:
+def find_secrets(text: str, dictionary: Dictionary | None = None) -> list[tuple[str, int, int]]:
     """All spans as (kind, start, end) in code points, by start and then kind."""
     spans = [("hex", *m.span()) for m in _HEX.finditer(text)]
     past = {"assign": 0, "access": 0}
@@ -106,15 +170,15 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
             if len(found[2]) >= 6:
                 spans.append(("assign", start, found.end()))
         value = _VALUE.match(text, end)
-        if value and log_guesses(value[value.lastindex]) >= LEAST_LOG_GUESSES:
+        if value and log_guesses(value[value.lastindex], dictionary) >= LEAST_LOG_GUESSES:
             spans.append(("guess", *value.span(value.lastindex)))
     return sorted(set(spans), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
-def masked(text: str) -> str:
+def masked(text: str, dictionary: Dictionary | None = None) -> str:
     """The text with every secret, or run of overlapping ones, replaced by ``MASK``."""
     out, done = [], 0
-    for _, start, end in find_secrets(text):
+    for _, start, end in find_secrets(text, dictionary):
         if start >= done:
             out += [text[done:start], MASK]
         done = max(done, end)
@@ -130,8 +194,10 @@ def secrets(documents: DataFrame) -> DataFrame:
     ``kind:start:end`` by start, then kind.
     """
 
+    known = documents.sparkSession.sparkContext.broadcast(learn_words(documents))
+
     def scan(text: str) -> tuple:
-        spans = find_secrets(text)
+        spans = find_secrets(text, known.value)
         base = [s for s in spans if s[0] != "guess"]
         kinds = [s[0] for s in base]
         return (*(kinds.count(k) for k in KINDS[:3]), listed(base), listed(spans))
@@ -145,6 +211,7 @@ def mask_secrets(documents: DataFrame) -> DataFrame:
 
     A NULL text stays NULL.
     """
-    mask = per_text(lambda text: (masked(text),), "text string")
+    known = documents.sparkSession.sparkContext.broadcast(learn_words(documents))
+    mask = per_text(lambda text: (masked(text, known.value),), "text string")
     clean = documents.withColumn("text", F.when(F.col("text").isNotNull(), mask("text")["text"]))
     return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in documents.columns else clean

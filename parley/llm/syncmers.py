@@ -106,7 +106,8 @@ def _ordered(documents: DataFrame) -> DataFrame:
     turn = F.coalesce(F.bitwise_not(F.col("doc_id").cast("long")), F.lit(_LAST_TURN))
     docs = documents.select("doc_id", "text", turn.alias("turn"), F.xxhash64("text").alias("wording"))
     ranges = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = sorted(tuple(r) for r in docs.select("turn", "wording").orderBy(F.rand(1)).limit(SAMPLED_PER_RANGE * ranges).collect())
+    share = min(1.0, SAMPLED_PER_RANGE * ranges / max(documents.count(), 1))
+    sample = sorted(tuple(r) for r in docs.sample(share, seed=1).select("turn", "wording").collect())
     cuts = sorted({sample[len(sample) * i // ranges] for i in range(1, ranges)}) if sample else []
 
     def range_of(turns: pa.Array, wordings: pa.Array) -> pa.Array:

@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,21 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 _PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
 
+#: Bytes of text whose results are held together.
+SLICE_BYTES = 2_000_000
+
+
+def slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in order, few enough at a time that their results take little room."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+    begin = 0
+    while begin < len(texts):
+        before = int(ends[begin - 1]) if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, before + SLICE_BYTES)))
+        yield texts.slice(begin, end - begin)
+        begin = end
+
+
 def per_batch(function: Callable[[list], Sequence], returns: str, raw: bool = False) -> Callable[[Column], Column]:
     """A column function that applies ``function`` to lists of texts (NULL reads as empty).
 
@@ -39,10 +55,11 @@ def per_batch(function: Callable[[list], Sequence], returns: str, raw: bool = Fa
         for texts in batches:
             if raw:
                 texts = texts.cast(pa.large_binary() if pa.types.is_large_string(texts.type) else pa.binary())
-            columns = function([t or (b"" if raw else "") for t in texts.to_pylist()])
-            yield pa.StructArray.from_arrays(
-                [pa.array(values, f.type) for values, f in zip(columns, fields, strict=True)], fields=list(fields)
-            )
+            for part in slices(texts):
+                columns = function([t or (b"" if raw else "") for t in part.to_pylist()])
+                yield pa.StructArray.from_arrays(
+                    [pa.array(values, f.type) for values, f in zip(columns, fields, strict=True)], fields=list(fields)
+                )
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, struct)

@@ -179,3 +179,9 @@ def test_empty_tables_and_missing_ids(spark, texts):
         assert job(docs.limit(0)).count() == 0
         assert job(odd).count() == len(texts) + 4
     assert decontamination.benchmark_matches(docs, items.limit(0)).where("contaminated").count() == 0
+
+
+def test_items_without_an_id_still_count(spark):
+    docs = spark.createDataFrame([(1, "a b x y c"), (2, "a b")], "doc_id long, text string")
+    found = decontamination.benchmark_matches(docs, spark.createDataFrame([(None, "x y"), ("7", "y c")], "item_id string, text string"))
+    assert {r.doc_id: (r.n_hit, r.item_ids) for r in found.collect()} == {1: (3, ["7"]), 2: (0, [])}

@@ -8,10 +8,12 @@ import datetime as dt
 import pytest
 
 from parley import jobs
+from parley.plans.issues import issues_table
 from parley.plans.loads import load_replies, replay_runs
-from parley.schemas import RAW_COLUMNS
+from parley.schemas import LOAD_RUNS, RAW_COLUMNS
 from parley.sources.files import read_load_runs, read_replies
 from tests import reply_model as model
+from tests.builders import chat, replies_frame, reply
 
 UTC = dt.timezone.utc
 LOAD_AS_OF = dt.datetime(2025, 2, 1, 12, tzinfo=UTC)
@@ -119,6 +121,35 @@ def test_replayed_run_log_matches_model(spark, mid_dir):
     assert stored_multiset(table) == model_multiset(state) + appended
 
 
+def test_replay_equals_the_runs_one_by_one(spark):
+    """Manual rows that later runs replace, runs without chats, app filters; all chats are made up."""
+    d = [dt.date(2024, 1, i) for i in range(1, 6)]
+    at = lambda day, hour: dt.datetime(2024, 1, day, hour, tzinfo=UTC)
+    start = lambda day: f"{day} 10:00:00 AM"
+    rows = [
+        reply(1, "app-1", d[0], at(2, 8), [chat("a1", "app-1", start(d[0])), chat("stray", "app-1", start(d[1])), chat("undated", "app-1", None)]),
+        reply(2, "app-2", d[0], at(2, 8), [chat("b1", "app-2", start(d[0]), "v-2"), chat("named", "app-1", start(d[0]))]),
+        reply(3, "app-1", d[1], at(3, 8), [chat("a2", "app-1", start(d[1])) | {"duration": "7"}]),
+        reply(4, "app-1", d[0], at(4, 8), []), reply(5, "app-2", d[1], at(4, 8), status=503),
+        reply(6, "app-1", d[1], at(5, 8), [chat("a2", "app-1", start(d[1]))]),
+    ]
+    runs = [
+        (1, at(2, 12), "incremental", None, None, None, None, None), (2, at(2, 13), "manual", d[0], d[1], None, None, None),
+        (3, at(3, 12), "full", None, None, None, None, None), (4, at(3, 13), "manual", d[0], d[0], None, "v-2", None),
+        (5, at(4, 12), "full", None, None, "app-1", None, None), (6, at(4, 13), "manual", d[0], d[4], "app-2", None, None),
+        (7, at(5, 12), "full", None, None, None, None, None), (8, at(5, 13), "manual", d[1], d[1], None, None, None),
+    ]
+    replies, log = replies_frame(spark, rows), spark.createDataFrame(runs, LOAD_RUNS)
+    for until in (2, 5, 8):
+        one_by_one, at_once = jobs.new_table(spark, "t_runs"), jobs.new_table(spark, "t_at_once")
+        for _, started, mode, first, last, app, visitor, _ in runs[:until]:
+            load_replies(one_by_one, replies, mode, started, app_id=app, visitor_id=visitor, date_from=first, date_to=last, fetched_by=started + dt.timedelta(hours=1))
+        kept = replay_runs(at_once, log.where(f"run_id <= {until}"), replies)
+        rows_of = lambda t: collections.Counter(map(str, t.read(provenance=True).collect()))
+        assert rows_of(at_once) == rows_of(one_by_one)
+        assert rows_of(kept) == rows_of(issues_table(one_by_one))
+
+
 def test_manual_pull_twice_appends_twice(spark, mid_dir):
     from parley.schemas import MESSAGE_ROW
 

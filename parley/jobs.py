@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from parley.functions.starttime import start_timestamp
 from parley.operators import enrich, insights, messages, privacy, reports
 from parley.operators import filters as flt
-from parley.plans import accounts, loads, upkeep
+from parley.plans import accounts, loads, summary, upkeep
 from parley.plans.scratch import new_scratch_path
 from parley.plans.table import ChatTable, read_location
 from parley.schemas import MESSAGE_ROW, PARTITION_COLUMN, RAW_COLUMNS, STORED_CHAT, STORED_COLUMNS
@@ -493,6 +493,23 @@ def stream_message_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.read().select(*MESSAGE_ROW.names)
 
 
+def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily activity report as the reply stream keeps it, without reading the chats."""
+    table = new_table(spark, "stream_summary")
+    base = new_scratch_path(spark, "stream-summary")
+    for _ in range(2):
+        stream = sr.read_reply_stream(spark, table_glob(data_dir, REPLY_LOG))
+        sr.ingest_replies(stream, table, f"{base}/state", f"{base}/checkpoint", summary=True)
+    return summary.summary_table(table).read().select("chat_date", "chat_count", "total_messages", "unique_visitors", "refreshed_at")
+
+
+def trailing_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors of the last 7, 30 and 90 days for every day, from one stored sketch per day."""
+    stored = new_scratch_path(spark, "daily-visitors")
+    summary.summarise(enriched_export(spark, data_dir)).write.parquet(stored)
+    return summary.trailing_visitors(spark.read.parquet(stored))
+
+
 # ---- insights ---------------------------------------------------------------------------
 
 def first_reply_seconds(spark: SparkSession, data_dir: str) -> DataFrame:

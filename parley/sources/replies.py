@@ -223,10 +223,10 @@ def request_window(
     return out
 
 
-def outcomes(parsed: DataFrame) -> DataFrame:
+def outcomes(parsed: DataFrame, *keep: str) -> DataFrame:
     """What became of each reply, without its body: enough for :func:`winners` and :func:`fetch_errors`."""
     return parsed.select(
-        "response_id", "app_id", "date_from", "fetched_at", "successful", "error_kind", "error_message"
+        "response_id", "app_id", "date_from", "fetched_at", "successful", "error_kind", "error_message", *keep
     )
 
 

@@ -13,8 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parley.functions.runclock import instant_literal
 from parley.functions.starttime import start_timestamp
-from parley.operators import enrich, insights, messages, privacy, reports
+from parley.operators import coverage, enrich, insights, messages, privacy, reports, workload
 from parley.operators import filters as flt
 from parley.plans import accounts, loads, summary, upkeep
 from parley.plans.scratch import new_scratch_path
@@ -427,6 +428,13 @@ def replay_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(table.read())
 
 
+def missing_load_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of a full load's window that still have to be pulled, per app and range."""
+    replies = read_replies(spark, data_dir).where(F.col("fetched_at") <= instant_literal(LOAD_AS_OF))
+    outcomes = rp.outcomes(rp.parse_replies(replies), "date_to")
+    return coverage.missing_ranges(outcomes, *loads.load_window("full", LOAD_AS_OF))
+
+
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent daily activity next to the row count of a fully loaded table."""
     table, _ = _load(spark, data_dir, "full", LOAD_AS_OF)
@@ -532,6 +540,11 @@ def reply_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.landing_lag(_parsed_replies(spark, data_dir))
 
 
+def agent_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many chats each agent handles at once and how long they are busy, per day."""
+    return workload.agent_occupancy(enriched_export(spark, data_dir))
+
+
 def availability_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every local minute of each day with chats, its status and chats started in it."""
     return insights.availability_timeline(enriched_export(spark, data_dir))

@@ -97,6 +97,10 @@ class ChatTable:
         self.schema = schema
         self.partition_column = partition_column
         self.app_column = app_column
+        if schema == STORED_CHAT:
+            # Files of chats tell which visitors they can't hold. Table options would lose the column's capital.
+            spark.conf.set("parquet.bloom.filter.enabled#visitorId", "true")
+            spark.conf.set("parquet.bloom.filter.adaptive.enabled", "true")
 
     # ---- catalog -------------------------------------------------------------------
 
@@ -177,9 +181,11 @@ class ChatTable:
         )
 
     def _balanced(self, df: DataFrame) -> DataFrame:
-        if self.partition_column:
-            return df.hint("rebalance", self.partition_column)
-        return df.hint("rebalance")
+        """Even tasks for a write; a day's chats of one visitor stand together."""
+        if not self.partition_column:
+            return df.hint("rebalance")
+        even = df.hint("rebalance", self.partition_column)
+        return even.sortWithinPartitions(self.partition_column, "visitorId") if self.schema == STORED_CHAT else even
 
     def _missing_columns(self, df: DataFrame) -> list[T.StructField]:
         current = set(self.columns())

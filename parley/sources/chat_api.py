@@ -16,6 +16,9 @@ callable ``(url, params, headers, timeout) -> (status, body)``; the default
 uses the standard library's HTTP client. Credentials arrive in the
 ``authorization`` option from the caller and are never stored.
 
+With ``spark.sql.python.filterPushdown.enabled``, ordinary row filters on ``date_from``,
+``date_to`` and ``app_id`` decide which of these requests are sent at all.
+
 ``chat_api_accounts`` asks for every app of an account and a range of days instead
 (see :func:`fetch_account_ranges`).
 
@@ -27,10 +30,22 @@ from __future__ import annotations
 
 import datetime as dt
 import importlib
+import operator
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    EqualTo,
+    Filter,
+    GreaterThan,
+    GreaterThanOrEqual,
+    In,
+    InputPartition,
+    LessThan,
+    LessThanOrEqual,
+)
 
 from parley.schemas import ACCOUNT_REPLIES, DEFAULT_ZONE, REPLIES
 
@@ -67,6 +82,17 @@ def _request(opts: dict, first: dt.date, last: dt.date, app_id: str | None = Non
         return None, f"{type(exc).__name__}: {exc}", None
 
 
+#: Row filters that decide which requests are sent.
+_TESTS = {
+    EqualTo: operator.eq,
+    GreaterThan: operator.gt,
+    GreaterThanOrEqual: operator.ge,
+    LessThan: operator.lt,
+    LessThanOrEqual: operator.le,
+    In: lambda value, allowed: value in allowed,
+}
+
+
 def _resolve(path: str):
     module, _, name = path.partition(":")
     return getattr(importlib.import_module(module), name)
@@ -88,12 +114,14 @@ class ChatApiReader(DataSourceReader):
         self.last = dt.date.fromisoformat(options["date_to"])
         apps = [a.strip() for a in options.get("app_ids", "").split(",") if a.strip()]
         self.apps = apps or [None]
+        self.wanted: list[tuple] = []
 
     def partitions(self) -> list[DayRequest]:
-        days = (self.last - self.first).days + 1
-        return [
-            DayRequest(app, self.first + dt.timedelta(days=i)) for i in range(max(days, 0)) for app in self.apps
-        ]
+        """One request per app and day that no row filter rules out."""
+        days = [self.first + dt.timedelta(days=i) for i in range((self.last - self.first).days + 1)]
+        requests = [{"app_id": app, "date_from": day, "date_to": day} for day in days for app in self.apps]
+        sent = [r for r in requests if all(test(r[column], value) for column, test, value in self.wanted)]
+        return [DayRequest(r["app_id"], r["date_from"]) for r in sent]
 
     def read(self, partition: DayRequest) -> Iterator[tuple]:
         opts = self.options
@@ -111,6 +139,20 @@ class ChatApiReader(DataSourceReader):
         )
 
 
+class FilteringChatApiReader(ChatApiReader):
+    """Sends only the requests that the query's row filters leave."""
+
+    def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
+        """Take over row filters on the requested day, and on the app where apps are listed."""
+        known = {"date_from", "date_to"} | ({"app_id"} if self.apps != [None] else set())
+        for row_filter in filters:
+            test = _TESTS.get(type(row_filter))
+            if test and row_filter.attribute[0] in known:
+                self.wanted.append((row_filter.attribute[0], test, row_filter.value))
+            else:
+                yield row_filter
+
+
 class ChatApiDataSource(DataSource):
     """``chat_api``: one landed-reply row per requested (app, day)."""
 
@@ -122,7 +164,8 @@ class ChatApiDataSource(DataSource):
         return REPLIES
 
     def reader(self, schema) -> ChatApiReader:
-        return ChatApiReader(self.options)
+        # Spark refuses readers that take over filters while the session doesn't allow it.
+        return (FilteringChatApiReader if self.options.get("row_filters") == "true" else ChatApiReader)(self.options)
 
 
 class AccountRequests(InputPartition):
@@ -198,6 +241,7 @@ def fetch_replies(spark, date_from: dt.date, date_to: dt.date, **options):
     spark.dataSource.register(ChatApiDataSource)
     reader = spark.read.format("chat_api").option("date_from", date_from.isoformat())
     reader = reader.option("date_to", date_to.isoformat())
+    reader = reader.option("row_filters", spark.conf.get("spark.sql.python.filterPushdown.enabled", "false"))
     for key, value in options.items():
         if value is not None:
             reader = reader.option(key, value)

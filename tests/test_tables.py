@@ -279,3 +279,21 @@ def test_rows_from_another_session_replace_only_their_days(spark):
     moved = rows.withColumn("chat_date", F.lit(new_day)).withColumn("id", F.lit("moved"))
     table.replace_app_days(moved, slices.withColumn("request_day", F.lit(new_day)), [new_day])
     assert ids_by_day(table) == {D1: ["seed-1"], D2: ["seed-2"], D3: ["seed-3"], new_day: ["moved"]}
+
+
+def test_chats_of_a_visitor_stand_together_in_files_with_bloom_filters(spark):
+    table = jobs.new_table(spark, "t_visitors")
+    table.create()
+    ids = F.sha1(F.col("id").cast("string"))
+    visitors = spark.range(60_000).select(F.lit(D1).alias("chat_date"), ids.alias("visitorId"), F.concat(ids, F.lit("x")).alias("id"))
+    table.append(visitors.repartition(4))
+    conf, jvm = spark.sparkContext._jsc.hadoopConfiguration(), spark.sparkContext._jvm
+    (file,) = [r.file for r in table.read().select(F.input_file_name().alias("file")).distinct().collect()]
+    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(file), conf)
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    columns = reader.getFooter().getBlocks().get(0).getColumns()
+    offsets = {c.getPath().toDotString(): c.getBloomFilterOffset() for c in columns}
+    reader.close()
+    assert offsets["visitorId"] > 0 > offsets["id"]
+    stored = [r.visitorId for r in spark.read.parquet(file).select("visitorId").limit(5000).collect()]
+    assert stored == sorted(stored)

@@ -8,6 +8,7 @@ DataFrame; nothing is collected. Jobs over the chat export use the run instant
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from parley.functions.runclock import instant_literal
 from parley.functions.starttime import start_timestamp
-from parley.operators import coverage, enrich, insights, messages, privacy, reports, workload
+from parley.operators import coverage, enrich, insights, messages, privacy, reports, search, workload
 from parley.operators import filters as flt
 from parley.plans import accounts, loads, summary, upkeep
 from parley.plans.scratch import new_scratch_path
@@ -35,6 +36,8 @@ from parley.sources.files import (
 from parley.streaming import chats as sc
 from parley.streaming import replies as sr
 
+#: What supervisors look for most.
+SEARCHES = ["refund damaged box", "password reset login", "gift card missing", "weekend appointment", "jalapeño"]
 EXPORT_AS_OF = "2024-12-01T12:00:00+00:00"
 
 
@@ -601,6 +604,16 @@ def pull_account_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(table.read())
 
 
+def shareable_chats(spark: SparkSession, data_dir: str, secret: bytes | None = None) -> DataFrame:
+    """The exported chats without personal data; keys of this run alone unless given a ``secret``."""
+    return privacy.shareable_chats(read_chat_export(spark, data_dir), secret or secrets.token_bytes(32))
+
+
+def search_transcripts(spark: SparkSession, data_dir: str, queries: list[str] = SEARCHES) -> DataFrame:
+    """The ten exported chats that best match each query."""
+    return search.search_transcripts(read_chat_export(spark, data_dir), queries)
+
+
 def redact_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the account-wide replies with card and account numbers masked."""
     replies = read_account_replies(spark, data_dir).withColumn("app_id", F.lit(None).cast("string"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from parley.functions.runclock import instant_literal
 from parley.functions.starttime import start_timestamp
-from parley.operators import coverage, enrich, insights, messages, people, privacy, reports, search, workload
+from parley.operators import coverage, enrich, forecast, insights, messages, people, privacy, reports, search, workload
 from parley.operators import filters as flt
 from parley.plans import accounts, loads, summary, upkeep
 from parley.plans.scratch import new_scratch_path
@@ -604,6 +604,11 @@ def pull_account_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(table.read())
 
 
+def forecast_daily_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each app's expected chats per day for the four weeks up to the end of November 2024."""
+    return forecast.forecast_daily_chats(enriched_export(spark, data_dir), dt.date(2024, 11, 2))
+
+
 def unify_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people behind the export's visitor ids, emails and phones, with their chats."""
     return people.unify_visitors(enriched_export(spark, data_dir))[0]

@@ -6,14 +6,17 @@ comparing everything with everything.
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 
 from parley.llm import decontamination, repeated_passages, simhash, syncmers
 from parley.llm.components import components
+from parley.llm.texts import mixed
 
 SCHEMA = "doc_id long, text string, score double, component_id string"
 
@@ -83,8 +86,6 @@ def test_crowded_keys_lose_no_link(spark, monkeypatch):
 
 
 def test_thresholds_cover_every_distance():
-    import numpy as np
-
     for total in (10, 10**6, 10**11):
         chosen = simhash.allocate(total, np.full((64, 64), total / 4) + np.eye(64) * total / 4, 2)
         assert sum(t + 1 for _, t in chosen) == 3
@@ -137,7 +138,7 @@ def test_fingerprints_follow_the_edit(spark, texts):
     for i, following in zip(order, [*order[1:], order[0]], strict=True):
         text, after, n = texts[i] or "", texts[following] or "", len(texts[i] or "")
         edited = text[: n - n // 2] + after[: n // 2]
-        assert found[i].n_chars == n
+        assert found[i].n_chars == n and found[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
         assert found[i].edited_fingerprint == syncmers.written(syncmers.syncmers(edited.encode()))
         assert 0 <= found[i].near_edited <= 1 and 0 <= found[i].near_next <= 1
     assert found[10].fingerprint == found[11].fingerprint and found[11].near_next == 1
@@ -145,6 +146,13 @@ def test_fingerprints_follow_the_edit(spark, texts):
     assert syncmers.read(found[13].fingerprint)[0].tolist() == syncmers.syncmers(texts[13].encode())[0].tolist()
 
 
+def test_closed_syncmers_one_window_at_a_time():
+    text = " ".join(invented(9, 80)).encode()
+    order = [int(mixed(np.array([int.from_bytes(text[i : i + 8], "little")], np.uint64))[0]) for i in range(len(text) - 7)]
+    edges = [i for i in range(len(text) - 23) if min(order[i : i + 17]) in (order[i], order[i + 16])]
+    assert syncmers._closed(text)[1].tolist() == edges and 0 < len(edges) < len(text) / 4
+
+
 def test_likeness_survives_scattered_edits_and_uneven_lengths():
     anchors = lambda words: syncmers.syncmers(" ".join(words).encode())
     base = invented(7, 2000, 5000)

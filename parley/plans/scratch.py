@@ -1,9 +1,9 @@
 """Shared scratch space for staged data, taken from the cluster's checkpoint folder.
 
 Staged batches and stream checkpoints must live on storage every executor and
-the Spark driver can reach, so they go under ``spark.checkpoint.dir``. When the
-session has none (a local test, say), a folder next to the SQL warehouse is
-used and registered as the checkpoint folder.
+the Spark driver can reach, so they go under ``spark.checkpoint.dir``. When a local
+session has none, a folder next to the SQL warehouse is used and registered as the
+checkpoint folder; on a cluster that is an error, since executors might not share it.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     root = f"{warehouse}/_checkpoints"
     spark.sparkContext.setCheckpointDir(root)

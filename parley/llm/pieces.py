@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from parley.llm.texts import KeySet, per_batch
 
 #: Words whose segmentations each Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 250_000
 #: Characters of text, and of new words, that are worked on together.
-TEXT_CHARS, WORD_CHARS = 1_000_000, 60_000
+TEXT_CHARS, WORD_CHARS = 1_000_000, 100_000
 #: Longer words, and those with unknown characters, take their forward pass alone.
 LONGEST_SHARED = 48
 _SPACE = "▁"

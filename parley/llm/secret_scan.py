@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parley.llm.texts import alphanumeric_words, ascii_lower, listed, per_text
+from parley.llm.texts import alphanumeric_words, ascii_lower, checkpointed, listed, per_text
 
 KINDS = ("assign", "access", "hex", "guess")
 #: Powers of ten of guesses from which a value counts as a secret.
@@ -140,8 +140,17 @@ def learn_words(documents: DataFrame) -> Dictionary:
     secrets themselves.
     """
     counts = documents.select("text").mapInArrow(_document_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    common = counts.where(F.col("n") >= LEAST_DOCUMENTS).orderBy(F.desc("n"), "word").limit(KNOWN_WORDS)
-    return Dictionary(row.word for row in common.collect())
+    counts = checkpointed(counts.where(F.col("n") >= LEAST_DOCUMENTS))
+    # The numbers of words by size class tell which classes to take, so only those words reach the driver.
+    size = F.floor(16 * F.log2("n"))
+    least, words = None, 0
+    for row in sorted(counts.groupBy(size.alias("size")).agg(F.count("*").alias("words")).collect(), reverse=True):
+        words += row.words
+        if words > KNOWN_WORDS:
+            break
+        least = row["size"]
+    common = counts.where(size >= least).collect() if least is not None else []
+    return Dictionary(row.word for row in sorted(common, key=lambda r: (-r.n, r.word)))
 
 
 @lru_cache(maxsize=1)

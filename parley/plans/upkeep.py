@@ -11,33 +11,44 @@ from pyspark.sql import functions as F
 
 from parley.functions.runclock import on_days
 from parley.operators.messages import normalize_messages
-from parley.plans.scratch import new_scratch_path
+from parley.plans.scratch import new_scratch_path, remove_own_path
 from parley.plans.table import ChatTable
 from parley.schemas import MESSAGE_ROW
 
 
+#: Lists of up to so many rows go whole to every executor, which spares the chats a shuffle.
+SENT_ROWS = 5_000_000
+
+
+def _sent_whole(listed: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(listed) if rows <= SENT_ROWS else listed
+
+
 def deduplicate(table: ChatTable) -> int:
     """Keep the longest version of each chat id, over all days; the number of rows removed.
 
     Chats without an id all stay. Of versions with equal duration any one stays.
-    Versions are reduced within each task before they are shuffled, so an id that
-    fills much of the table costs one row per task.
+    Only ids, durations and the places of rows in their files are shuffled; the chats
+    that stay are written by the tasks that read them.
     """
     table.finish_replacement()
-    rows, day = table.read(provenance=True), F.col(table.partition_column)
-    copies = rows.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    repeated = copies.select("id")
-    touched = rows.select("id", day).join(repeated, "id", "left_semi").select(day).distinct()
-    days = [r[0] for r in touched.collect()]
-    if not days:
-        return 0
-    removed = copies.agg(F.sum(F.col("copies") - 1)).first()[0]
-    cols = table.columns()
-    affected = rows.where(on_days(day, days))
-    versions = affected.join(repeated, "id", "left_semi").select(*cols)
+    day = F.col(table.partition_column)
+    rows = table.read(provenance=True).select("*", F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    narrow = rows.where(F.col("id").isNotNull()).select("id", day, "_file", "_row", "duration")
     # A struct around the duration orders NULL below every number.
-    longest = versions.groupBy("id").agg(F.max_by(F.struct(*cols), F.struct("duration")).alias("chat")).select("chat.*")
-    table.replace_days(affected.join(repeated, "id", "left_anti").select(*cols).unionAll(longest), days)
+    longest = F.max_by(F.struct("_file", "_row"), F.struct("duration")).alias("longest")
+    repeated = narrow.groupBy("id").agg(F.count(F.lit(1)).alias("copies"), longest).where("copies > 1")
+    listed = new_scratch_path(table.spark, "repeats")
+    shorter = narrow.join(repeated, "id").where(F.struct("_file", "_row") != F.col("longest"))
+    shorter.select("id", day, "_file", "_row").write.parquet(listed)
+    shorter = table.spark.read.parquet(listed)
+    per_day = shorter.groupBy(day).count().collect()
+    removed, days = sum(r["count"] for r in per_day), [r[0] for r in per_day]
+    if days:
+        gone = _sent_whole(shorter.drop(table.partition_column), removed)
+        kept = rows.where(on_days(day, days)).join(gone, ["id", "_file", "_row"], "left_anti")
+        table.replace_days(kept.select(*table.columns()), days, by_day=True)
+    remove_own_path(table.spark, listed)
     return removed
 
 

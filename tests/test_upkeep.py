@@ -14,6 +14,7 @@ from parley import jobs
 from parley.operators.privacy import mask_long_numbers
 from parley.plans import upkeep
 from parley.plans.issues import issues_table
+from parley.plans.table import ChatTable
 from parley.schemas import MESSAGE_ROW, STORED_COLUMNS
 from parley.sources import replies as rp
 from parley.sources.files import read_account_replies, read_chat_export, read_erasure_requests
@@ -47,6 +48,29 @@ def test_deduplicate_keeps_the_longest_version(spark, odd_dir):
     assert upkeep.deduplicate(table) == 0
 
 
+def written_plans(monkeypatch) -> list[str]:
+    """Collects the plan of every write to a chat table from now on."""
+    plans, balanced = [], ChatTable._balanced
+
+    def noted(self, *args):
+        rows = balanced(self, *args)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(ChatTable, "_balanced", noted)
+    return plans
+
+
+def test_deduplicate_shuffles_no_whole_chats(spark, small_dir, monkeypatch):
+    table = jobs.new_table(spark, "t_dedupe_plan")
+    table.create()
+    few = jobs.enriched_export(spark, small_dir).where("chat_date between '2024-03-01' and '2024-03-04' and id is not null")
+    table.append(few.unionAll(few))
+    plans = written_plans(monkeypatch)
+    assert upkeep.deduplicate(table) >= few.count() > 0
+    assert plans and not any("Exchange hashpartitioning" in plan for plan in plans)
+
+
 def test_erasure_reaches_both_tables(spark, odd_dir):
     chats = jobs.enriched_export(spark, odd_dir)
     table, said = jobs.new_table(spark, "t_erase"), jobs.new_table(spark, "t_erase_said", schema=MESSAGE_ROW)

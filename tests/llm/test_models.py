@@ -48,6 +48,17 @@ def test_quality(corpus):
     assert docs.limit(0).select(quality.quality_score(docs, model)).count() == 0
 
 
+def test_toxicity_is_learnt_from_all_labelled_documents(corpus, monkeypatch):
+    docs, labels = corpus
+    monkeypatch.setattr(toxicity, "PART_ROWS", 100)
+    counts, count = [], toxicity._over_parts
+    monkeypatch.setattr(toxicity, "_over_parts", lambda rows, *how: counts.append(rows.glom().map(len).collect()) or count(rows, *how))
+    model = toxicity.train_toxicity(docs.repartition(6), labels)
+    known = docs.join(labels.dropna(subset=["toxic"]).select("doc_id").distinct(), "doc_id").count()
+    assert len(counts[0]) > 1 and {sum(parts) for parts in counts} == {known}
+    assert accuracy(docs.withColumn("made", toxicity.toxicity_score(docs, model)), labels, "toxic", toxicity.THRESHOLD) > 0.95
+
+
 def test_toxicity(corpus):
     docs, labels = corpus
     model = toxicity.train_toxicity(docs, labels.where("doc_id % 10 <= 6"))

@@ -41,8 +41,8 @@ def secrets_masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The vocabulary pieces of each document."""
-    return encode(docs, model_path(), n_best=1).select("doc_id", "pieces")
+    """The vocabulary pieces of each document: its best segmentation, the next best and their scores."""
+    return encode(docs, model_path())
 
 
 STAGES = [

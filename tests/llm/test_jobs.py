@@ -45,7 +45,11 @@ def test_corpus_pipeline(spark, odd_dir):
         assert 0 < kept.count() <= docs.count(), name
         assert stage(spark, docs.limit(0), odd_dir).count() == 0
     tokens = corpus_pipeline.run(spark, odd_dir)
-    texts = {r.text for r in decode(tokens, model_path()).collect()}
+    decoded = decode(tokens, model_path()).collect()
+    texts = {r.text for r in decoded}
+    # Each text comes with its second choice, which scores no better than the first.
+    assert any(r.others for r in decoded)
+    assert all(len(r.scores) == 1 + len(r.others) and r.scores == sorted(r.scores, reverse=True) for r in decoded if r.pieces)
     whole = {r.text or "" for r in docs.collect()}
     # Only masked secrets differ from what went in.
     assert 0 < len(texts - whole) < len(texts) / 2 and all("[SECRET]" in text for text in texts - whole)

@@ -2,10 +2,10 @@
 
 Two chats belong together if they share a visitor id, an email, or both name and phone,
 and such links chain. Chats are first reduced to their distinct identities, so that a
-visitor with many chats costs one row. Identities and the values they share form a graph;
-its connected parts are the people. Each round gives every identity the least label
-among those that it shares a value with, then follows labels to their own labels, which
-doubles how far they have travelled.
+visitor with many chats costs one row. Each identity gets a number and is linked to the
+least one that shares a value with it; the connected parts of this graph are the people.
+Only pairs of numbers take part in the search for them, and each round shortens the
+longest chain by half or so.
 """
 
 from __future__ import annotations
@@ -28,19 +28,23 @@ def _stored(frame: DataFrame, path: str) -> DataFrame:
 
 
 def connected(links: DataFrame, stage: str) -> DataFrame:
-    """``node`` and ``label``, the least node that ``links`` (``node``, ``value``) lead to through shared values."""
-    labels = _stored(links.select("node", F.col("node").alias("label")).distinct(), f"{stage}/labels-0")
-    turn = 0
+    """``node`` and ``label``, the least node of its connected part, for every other node.
+
+    ``links`` hold pairs of numbers, ``node`` and a lesser one, ``label``.
+    """
+    least = F.min("label").alias("least")
+    links, before, turn = _stored(links.distinct(), f"{stage}/links-0"), None, 0
     while True:
-        turn += 1
-        of_value = links.join(labels, "node").groupBy("value").agg(F.min("label").alias("label"))
-        nearest = links.join(of_value, "value").groupBy("node").agg(F.min("label").alias("label"))
-        further = labels.select(F.col("node").alias("label"), F.col("label").alias("beyond"))
-        found = _stored(nearest.join(further, "label").select("node", F.least("label", "beyond").alias("label")), f"{stage}/labels-{turn}")
-        moved = found.join(labels.withColumnRenamed("label", "before"), "node").where("label != before")
-        if moved.isEmpty():
-            return found
-        labels = found
+        state = tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "label").cast("decimal(20,0)"))).first())
+        if state == before:
+            return links
+        before, turn = state, turn + 1
+        # Each link moves to the least node around its lower end; then a node's lower ends are linked to the least of them.
+        around = links.groupBy("node").agg(least).withColumnRenamed("node", "label")
+        moved = links.join(around, "label", "left").select("node", F.coalesce("least", "label").alias("label")).distinct()
+        lowest = moved.groupBy("node").agg(least)
+        ends = moved.join(lowest, "node").where("label != least").select(F.col("label").alias("node"), F.col("least").alias("label"))
+        links = _stored(ends.unionAll(lowest.select("node", F.col("least").alias("label"))).distinct(), f"{stage}/links-{turn}")
 
 
 def unify_visitors(chats: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -61,14 +65,19 @@ def unify_visitors(chats: DataFrame) -> tuple[DataFrame, DataFrame]:
     grouped = known.groupBy(*identity).agg(F.count(F.lit(1)).alias("chats"), F.min("chat_date").alias("first_day"), F.max("chat_date").alias("last_day"))
     stage = new_scratch_path(chats.sparkSession, "people")
     linked = F.coalesce("visitor", "email", "name").isNotNull()
-    node = F.sha2(F.to_json(F.struct(*identity)), 256)
-    named = _stored(grouped.where(linked).withColumn("node", node), f"{stage}/identities")
+    # Numbers given to rows hold once the rows are written.
+    named = _stored(grouped.where(linked).withColumn("node", F.monotonically_increasing_id()), f"{stage}/identities")
     values = F.array(
         F.when(F.col("visitor").isNotNull(), F.concat(F.lit("v"), "visitor")), F.when(F.col("email").isNotNull(), F.concat(F.lit("e"), "email")),
         F.when(F.col("name").isNotNull(), F.concat(F.lit("p"), "phone", F.lit(" "), "name")),
     )
-    links = _stored(named.select("node", F.explode(F.array_compact(values)).alias("value")), f"{stage}/links")
-    people = named.join(connected(links, stage).withColumnRenamed("label", "person"), "node").drop("node")
+    # Half of a SHA-256 stands for each value.
+    digest = F.substring(F.unhex(F.sha2("value", 256)), 1, 16).alias("value")
+    held = named.select("node", F.explode(F.array_compact(values)).alias("value")).select("node", digest)
+    shared = held.groupBy("value").agg(F.min("node").alias("label"), F.max("node").alias("last")).where("label < last").drop("last")
+    links = held.join(shared, "value").where("label < node").select("node", "label")
+    labels = connected(links, stage)
+    people = named.join(labels, "node", "left").withColumn("person", F.coalesce("label", "node")).drop("node", "label")
     listed = lambda column: F.array_sort(F.collect_set(column))
     persons = people.groupBy("person").agg(
         listed("visitor").alias("visitor_ids"), listed("email").alias("emails"), F.sum("chats").alias("chats"),

@@ -79,11 +79,14 @@ def erase_visitors(table: ChatTable, requests: DataFrame, message_table: ChatTab
     report = asked.select("request_id").distinct().join(per_day.groupBy("request_id").agg(F.sum("chats").alias("chats")), "request_id", "left")
     counts = report.select("request_id", F.coalesce("chats", F.lit(0)).alias("matched_chats"))
     if days:
-        ids = asked.select(F.col("visitor_id").alias("visitorId")).distinct()
-        emails = asked.select(F.col("email").alias("_email")).distinct()
+        requested = asked.count()
+        ids, emails = (
+            _sent_whole(asked.select(F.col(c).alias(name)).dropna().distinct(), requested)
+            for c, name in (("visitor_id", "visitorId"), ("email", "_email"))
+        )
         kept = rows.where(on_days(day, days)).join(ids, "visitorId", "left_anti").join(emails, "_email", "left_anti")
-        table.replace_days(kept.select(*table.columns()), days)
+        table.replace_days(kept.select(*table.columns()), days, by_day=True)
         if message_table is not None:
             left = table.read().where(on_days(day, days))
-            message_table.replace_days(normalize_messages(left, as_of).select(*MESSAGE_ROW.names), days)
+            message_table.replace_days(normalize_messages(left, as_of).select(*MESSAGE_ROW.names), days, by_day=True)
     return counts

@@ -91,6 +91,18 @@ def test_erasure_reaches_both_tables(spark, odd_dir):
     assert matched == {i: sum(any(hits(r, q) for q in asked if q.request_id == i) for r in rows) for i in matched}
 
 
+def test_erasure_shuffles_no_whole_chats(spark, small_dir, monkeypatch):
+    table, said = jobs.new_table(spark, "t_erase_plan"), jobs.new_table(spark, "t_erase_plan_said", schema=MESSAGE_ROW)
+    few = jobs.enriched_export(spark, small_dir).where("chat_date between '2024-03-01' and '2024-03-04'")
+    for stored, rows in ((table, few), (said, jobs.messages.normalize_messages(few, jobs.EXPORT_AS_OF))):
+        stored.create()
+        stored.append(rows)
+    asked = few.where("visitorId is not null").limit(1).selectExpr("'r' as request_id", "visitorId as visitor_id", "cast(null as string) as email")
+    plans = written_plans(monkeypatch)
+    assert upkeep.erase_visitors(table, asked, said, jobs.EXPORT_AS_OF).first().matched_chats > 0
+    assert len(plans) == 2 and not any("REBALANCE" in plan for plan in plans)
+
+
 def test_offline_reply_promise(spark, odd_dir):
     chats = read_chat_export(spark, odd_dir).select("visitorId", "messages").collect()
     sent = collections.defaultdict(list)

@@ -14,10 +14,11 @@ from parley import jobs
 from parley.operators.privacy import mask_long_numbers
 from parley.plans import upkeep
 from parley.plans.issues import issues_table
+from parley.plans.scratch import new_scratch_path
 from parley.plans.table import ChatTable
 from parley.schemas import MESSAGE_ROW, STORED_COLUMNS
 from parley.sources import replies as rp
-from parley.sources.files import read_account_replies, read_chat_export, read_erasure_requests
+from parley.sources.files import read_account_replies, read_chat_export, read_erasure_requests, read_replies
 from tests import reply_model as model
 from tests.builders import chat, replies_frame, reply
 from tests.test_tables import D1, D2, D3, at, full, ids_by_day, manual, seeded, start
@@ -103,6 +104,16 @@ def test_erasure_shuffles_no_whole_chats(spark, small_dir, monkeypatch):
     assert len(plans) == 2 and not any("REBALANCE" in plan for plan in plans)
 
 
+def test_replies_stored_by_day_are_read_by_day(spark, small_dir):
+    replies = read_replies(spark, small_dir)
+    stored = rp.stored_by_day(replies, new_scratch_path(spark, "t-replies"))
+    assert stored.columns == replies.columns and counted(stored.collect()) == counted(replies.collect())
+    day = stored.where("date_from = date_to").first().date_from
+    one = rp.request_window(stored, day, day)
+    assert counted(one.collect()) == counted(rp.request_window(replies, day, day).collect())
+    assert "PartitionFilters: [isnotnull(date_from" in one._jdf.queryExecution().executedPlan().toString()
+
+
 def test_offline_reply_promise(spark, odd_dir):
     chats = read_chat_export(spark, odd_dir).select("visitorId", "messages").collect()
     sent = collections.defaultdict(list)

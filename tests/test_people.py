@@ -8,7 +8,8 @@ import re
 from pyspark.sql import functions as F
 
 from parley import jobs
-from parley.operators.people import unify_visitors
+from parley.operators.people import connected, unify_visitors
+from parley.plans.scratch import new_scratch_path
 
 
 def plain_people(rows) -> collections.Counter:
@@ -43,3 +44,9 @@ def test_people_equal_a_plain_union(spark, odd_dir):
     people, identities = unify_visitors(both)
     assert collections.Counter(repr(tuple(r)) for r in people.collect()) == plain_people(both.collect())
     assert identities.count() == identities.drop("person").distinct().count()
+
+
+def test_chains_of_numbers_end_at_their_least(spark):
+    links = [(i + 1, i) for i in range(20)] + [(40, 30), (40, 35)]
+    found = connected(spark.createDataFrame(links, "node long, label long"), new_scratch_path(spark, "t-people"))
+    assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(1, 21)} | {(35, 30), (40, 30)}
